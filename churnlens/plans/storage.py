@@ -1,0 +1,46 @@
+"""Writing job outputs and reading them back."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+log = logging.getLogger("churnlens")
+
+
+@dataclass(frozen=True)
+class WriteReport:
+    path: str
+    rows: int
+
+
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None,
+                  dynamic_partitions: bool = False) -> WriteReport:
+    """Write ``df`` as Parquet and count its rows during the same pass."""
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if dynamic_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+    rows = int(obs.get.get("rows", 0) or 0)
+    return WriteReport(path, rows)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame of ``schema`` when absent."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
