@@ -9,7 +9,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.operators.snapshot import build_point_in_time_snapshot, build_snapshot
-from churnlens.plans.storage import write_counted
+from churnlens.sources.storage import write_counted
 from churnlens.schemas import RAW_TABLES
 from churnlens.sources.raw import load_raw_tables, load_service_table
 from churnlens.workspace import checkpoint_root, new_run_path

@@ -50,3 +50,23 @@ def feature_snapshot_sql(reference_date=None, payment_view: str = "payment_txns"
     if log_view != "user_logs":
         parts["log_features"] = parts["log_features"].replace("FROM user_logs", f"FROM {log_view}")
     return sql_text(pkg, "feature_snapshot", reference_date, **parts)
+
+
+def _parsed(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match(\"{col}\", '[0-9]{{8}}') "
+            f"THEN try_strptime(\"{col}\", '%Y%m%d')::DATE END AS \"{col}\"")
+
+
+def typed_table_sql(table: str) -> str:
+    """Reference SQL of a typed table."""
+    from churnlens.schemas import DATE_COLUMNS, RAW_SCHEMAS
+
+    cols = []
+    for f in RAW_SCHEMAS[table].fields:
+        if f.name in DATE_COLUMNS[table]:
+            cols.append(_parsed(f.name))
+        elif table == "user_logs" and f.name == "total_secs":
+            cols.append("CASE WHEN NOT isnan(total_secs) THEN total_secs END AS total_secs")
+        else:
+            cols.append(f'"{f.name}"')
+    return sql_text("churnlens.sources", "typed_tables", None, table=table, columns=", ".join(cols))
