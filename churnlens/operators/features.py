@@ -165,13 +165,11 @@ def reference_date(payment_txns: DataFrame, user_logs: DataFrame) -> DataFrame:
     Expiry dates count, so one far-future expiry moves the date far past the
     last log. Evaluating the result fails when no date parses at all.
     """
-    tx = payment_txns.agg(
-        F.max(parse_yyyymmdd("transaction_date")).alias("t"),
-        F.max(parse_yyyymmdd("membership_expire_date")).alias("e"),
-    )
-    logs = user_logs.agg(F.max(parse_yyyymmdd("date")).alias("l"))
-    r = F.greatest("t", "e", "l")
-    return tx.crossJoin(logs).select(
+    dates = payment_txns.select(
+        F.greatest(parse_yyyymmdd("transaction_date"), parse_yyyymmdd("membership_expire_date")).alias("d")
+    ).unionByName(user_logs.select(parse_yyyymmdd("date").alias("d")))
+    r = F.max("d")
+    return dates.agg(
         F.when(r.isNull(), F.raise_error(F.lit("no parseable transaction, expiry or log date")))
         .otherwise(r).cast("date").alias("reference_date")
     )

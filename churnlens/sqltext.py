@@ -70,3 +70,14 @@ def typed_table_sql(table: str) -> str:
         else:
             cols.append(f'"{f.name}"')
     return sql_text("churnlens.sources", "typed_tables", None, table=table, columns=", ".join(cols))
+
+
+def snapshot_report_sql(name: str, reference_date=None) -> str:
+    """Reference SQL of a report query over the snapshot at ``reference_date``."""
+    pkg = "churnlens.operators"
+    snapshot = _strip_comments(feature_snapshot_sql(reference_date))
+    stand_in = ""
+    if name == "risk_overview":
+        stand_in = _strip_comments(sql_text(pkg, "stand_in_scores", reference_date, snapshot=snapshot))
+        stand_in = stand_in.replace(f"WITH snap AS ({snapshot}),", "WITH")
+    return sql_text(pkg, name, reference_date, snapshot=snapshot, stand_in=stand_in)
