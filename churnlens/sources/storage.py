@@ -44,3 +44,28 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def publish_version(spark: SparkSession, df: DataFrame, root: str) -> WriteReport:
+    """Write ``df`` as a new version under ``root`` and then point ``root`` at it.
+
+    Readers follow the pointer, so they see either the previous version or the
+    new one, never a half-written table.
+    """
+    import uuid
+
+    root = root.rstrip("/")
+    path = f"{root}/versions/{uuid.uuid4().hex}"
+    report = write_counted(df, path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite") \
+        .parquet(f"{root}/_current")
+    return report
+
+
+def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The current version under ``root``, or an empty frame of ``schema`` before the first."""
+    root = root.rstrip("/")
+    if not path_exists(spark, f"{root}/_current"):
+        return spark.createDataFrame([], schema)
+    path = spark.read.parquet(f"{root}/_current").first()["path"]
+    return spark.read.schema(schema).parquet(path)
