@@ -81,3 +81,24 @@ def snapshot_report_sql(name: str, reference_date=None) -> str:
         stand_in = _strip_comments(sql_text(pkg, "stand_in_scores", reference_date, snapshot=snapshot))
         stand_in = stand_in.replace(f"WITH snap AS ({snapshot}),", "WITH")
     return sql_text(pkg, name, reference_date, snapshot=snapshot, stand_in=stand_in)
+
+
+def unfilled_features_sql(name: str, reference_date=None) -> str:
+    """Reference SQL of an imputation fit over the unfilled labelled snapshot."""
+    pkg = "churnlens.operators"
+    parts = {
+        "member_features": _strip_comments(sql_text(pkg, "member_features")),
+        "transaction_features": _strip_comments(sql_text(pkg, "transaction_features", reference_date)),
+        "log_features": _strip_comments(sql_text(pkg, "log_features", reference_date)),
+    }
+    return sql_text(pkg, name, reference_date, **parts)
+
+
+def point_in_time_snapshot_sql(reference_date) -> str:
+    """Reference SQL of the point-in-time snapshot at ``reference_date``."""
+    r = f"DATE '{reference_date}'"
+    tx = ("(SELECT * FROM payment_txns WHERE CASE WHEN regexp_full_match(transaction_date, '[0-9]{8}') "
+          f"THEN try_strptime(transaction_date, '%Y%m%d')::DATE END <= {r}) payment_txns")
+    logs = ("(SELECT * FROM user_logs WHERE CASE WHEN regexp_full_match(\"date\", '[0-9]{8}') "
+            f"THEN try_strptime(\"date\", '%Y%m%d')::DATE END <= {r}) user_logs")
+    return feature_snapshot_sql(reference_date, payment_view=tx, log_view=logs)
