@@ -46,13 +46,14 @@ def _bits(days_ago: Column, width: int) -> Column:
     return F.when(days_ago.between(0, width - 1), F.call_function("shiftleft", F.lit(1).cast("long"), days_ago))
 
 
-def log_features(user_logs: DataFrame, reference_date) -> DataFrame:
-    """The ten listening features per user at ``reference_date``.
-
-    ``user_logs`` may carry the date as YYYYMMDD text or as a DATE. Distinct
-    listening days are counted exactly with one bitmask per user (bit ``d`` for
-    a log ``d`` days before the reference date), which avoids the extra
-    shuffles that several filtered distinct counts would plan.
+def log_partials(user_logs: DataFrame, reference_date, keys=("msno",)) -> DataFrame:
+    """Mergeable per-user listening aggregates at ``reference_date``.
+
+    Distinct listening days are kept as one bitmask per user (bit ``d`` for a
+    log ``d`` days before the reference date): exact, and unlike several
+    filtered distinct counts it needs no extra shuffle. Sums stay NULL when
+    nothing contributed. Partials of disjoint row sets merge with
+    :func:`merge_log_partials`.
     """
     r = date_literal(reference_date)
     date_col = F.col("date")
@@ -60,16 +61,15 @@ def log_features(user_logs: DataFrame, reference_date) -> DataFrame:
         date_col = parse_yyyymmdd(date_col)
     secs = F.col("total_secs")
     logs = user_logs.select(
-        "msno",
+        *keys,
         date_col.alias("date"),
         *[F.col(c) for c in ("num_25", "num_50", "num_100")],
         F.when(~F.isnan(secs), secs).alias("secs"),
         sum(F.coalesce(F.col(c), F.lit(0)) for c in LOG_COUNTERS).alias("plays"),
     ).withColumn("d", F.datediff(r, F.col("date")))
-
     d = F.col("d")
     in30 = d.between(0, WINDOW_30D - 1)
-    agg = logs.groupBy("msno").agg(
+    return logs.groupBy(*keys).agg(
         F.bit_or(_bits(d, WINDOW_30D)).alias("days_mask"),
         F.sum(F.when(in30, F.col("num_25"))).alias("n25"),
         F.sum(F.when(in30, F.col("num_50"))).alias("n50"),
@@ -80,13 +80,30 @@ def log_features(user_logs: DataFrame, reference_date) -> DataFrame:
         F.sum(F.when(d.between(WINDOW_7D, WINDOW_14D - 1), F.col("secs"))).alias("prev_week"),
         F.max("date").alias("last_date"),
     )
+
+
+LOG_PARTIAL_SUMS = ("n25", "n50", "n100", "secs30", "plays30", "last_week", "prev_week")
+
+
+def merge_log_partials(partials: DataFrame, keys=("msno",)) -> DataFrame:
+    """Combine partials computed over disjoint sets of log rows."""
+    return partials.groupBy(*keys).agg(
+        F.bit_or("days_mask").alias("days_mask"),
+        *[F.sum(c).alias(c) for c in LOG_PARTIAL_SUMS],
+        F.max("last_date").alias("last_date"),
+    )
+
+
+def finish_log_features(partials: DataFrame, reference_date, keys=("msno",)) -> DataFrame:
+    """The ten listening features from merged partials."""
+    r = date_literal(reference_date)
     mask = F.coalesce(F.col("days_mask"), F.lit(0).cast("long"))
     n100 = F.coalesce(F.col("n100"), F.lit(0)).cast("double")
     plays = F.coalesce(F.col("plays30"), F.lit(0)).cast("double")
     a = F.coalesce(F.col("last_week"), F.lit(0.0))
     b = F.coalesce(F.col("prev_week"), F.lit(0.0))
-    return agg.select(
-        "msno",
+    return partials.select(
+        *keys,
         F.bit_count(mask.bitwiseAND(F.lit((1 << WINDOW_7D) - 1).cast("long"))).cast("double").alias("listen_days_7d"),
         F.bit_count(mask.bitwiseAND(F.lit((1 << WINDOW_14D) - 1).cast("long"))).cast("double").alias("listen_days_14d"),
         F.bit_count(mask).cast("double").alias("listen_days_30d"),
@@ -100,6 +117,16 @@ def log_features(user_logs: DataFrame, reference_date) -> DataFrame:
     )
 
 
+def log_features(user_logs: DataFrame, reference_date) -> DataFrame:
+    """The ten listening features per user at ``reference_date``.
+
+    ``user_logs`` may carry the date as YYYYMMDD text or as a DATE. One hash
+    aggregation per user; partial aggregation runs before the shuffle, so a
+    hot account (a shared device) collapses map-side.
+    """
+    return finish_log_features(log_partials(user_logs, reference_date), reference_date)
+
+
 def transaction_features(payment_txns: DataFrame, reference_date) -> DataFrame:
     """Count, tenure, cancel, renewal and dominant payment method per user.
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from churnlens.operators import metrics, report
 from churnlens.operators.split import stratified_split
 from churnlens.plans.inputs import stored_snapshot
+from churnlens.sources.storage import write_counted
+from churnlens.workspace import new_run_path
 
 
 def _stand_in(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
@@ -83,3 +85,44 @@ def stratified_split_job(spark: SparkSession, data_dir: str, reference_date=None
     labelled = snap.where(F.col("is_churn").isNotNull())
     return stratified_split(labelled).select(
         "msno", F.col("is_churn").cast("int").alias("is_churn"), "split")
+
+
+def approx_daily_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listening users per day (within 5%)."""
+    from churnlens.operators.approx import daily_listeners
+    from churnlens.plans.inputs import raw_tables
+
+    return daily_listeners(raw_tables(spark, data_dir)["user_logs"])
+
+
+def approx_segment_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per city, gender and payment-method value (within 5%)."""
+    from churnlens.operators.approx import segment_users
+    from churnlens.plans.inputs import raw_tables
+
+    t = raw_tables(spark, data_dir)
+    return segment_users(t["members"], t["payment_txns"])
+
+
+def risk_report_job(spark: SparkSession, data_dir: str, reference_date=None, num_trees: int = 250,
+                    generated_at=None) -> DataFrame:
+    """The whole risk report as one JSON document, scored by the saved model."""
+    import datetime as dt
+
+    from churnlens.operators import model as churn_model
+    from churnlens.operators.report_document import risk_report
+    from churnlens.plans.model_jobs import trained_model
+
+    snap, _ = stored_snapshot(spark, data_dir, reference_date)
+    uri = trained_model(spark, data_dir, reference_date, num_trees).uri
+    model, _ = churn_model.load_model(spark, uri)
+    scores = churn_model.score(model, snap, keep=snap.columns).drop("risk_band", "churn_prediction")
+    # Each section reads the scored snapshot; keep it for the job's few passes.
+    scored = scores.persist()
+    try:
+        doc = risk_report(scored, uri, generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        path = new_run_path(spark, "risk_report")
+        write_counted(doc, path)
+        return spark.read.parquet(path)
+    finally:
+        scored.unpersist()

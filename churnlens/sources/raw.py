@@ -58,3 +58,25 @@ def load_raw_tables(spark: SparkSession, data_dir: str, tables=RAW_TABLES) -> di
 def load_service_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A service log stored as Parquet under ``data_dir``."""
     return read_service_log(spark, table_path(data_dir, table), table)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table read as a stream with a declared schema.
+
+    ``path`` is a folder that new files arrive in; a single file is streamed
+    by watching its folder for that file name only.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
