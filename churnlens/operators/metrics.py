@@ -44,17 +44,21 @@ def approx_roc_auc(scored: DataFrame, label_col: str = "is_churn", score_col: st
                    max_thresholds: int = 1000, accuracy: int = 100_000) -> DataFrame:
     """ROC AUC from a curve down-sampled to at most ``max_thresholds`` thresholds.
 
-    Thresholds are approximate quantiles of the negatives' scores, so each
-    bin holds about ``1/max_thresholds`` of the negatives and the error is at
-    most about half of that. Positive and negative counts are exact.
+    Thresholds come from approximate quantiles of the negatives' scores; each
+    quantile value gets a bin of its own (so tied scores are compared
+    exactly), and the ranges between them each hold about
+    ``2/max_thresholds`` of the negatives, which bounds the error by about
+    that much. Positive and negative counts are exact.
     """
     y = F.col(label_col)
     labelled = scored.where(y.isNotNull()).select(
         F.col(score_col).cast("double").alias("_score"), (y == 1).alias("_pos"))
-    probs = [i / max_thresholds for i in range(1, max_thresholds)]
+    quantiles = max(1, max_thresholds // 2)
+    probs = [i / quantiles for i in range(1, quantiles)] or [0.5]
     qs = labelled.where(~F.col("_pos")).agg(
         F.percentile_approx("_score", probs, accuracy).alias("q")).first()["q"] or []
-    bounds = sorted({float(q) for q in qs if q is not None and not math.isnan(q) and not math.isinf(q)})
+    values = {float(q) for q in qs if q is not None and not math.isnan(q) and not math.isinf(q)}
+    bounds = sorted(values | {math.nextafter(v, math.inf) for v in values})[:max_thresholds]
     splits = [-math.inf] + bounds + [math.inf]
     binned = Bucketizer(splits=splits, inputCol="_score", outputCol="_bin", handleInvalid="keep") \
         .transform(labelled)
