@@ -51,7 +51,7 @@ def feature_stages() -> list:
         ModeImputer(inputCols=list(CATEGORICAL_FEATURES)),
         StringIndexer(inputCols=list(CATEGORICAL_FEATURES), outputCols=idx,
                       stringOrderType="alphabetAsc", handleInvalid="keep"),
-        OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True, handleInvalid="keep"),
+        OneHotEncoder(inputCols=idx, outputCols=hot, dropLast=True, handleInvalid="error"),
         VectorAssembler(inputCols=list(NUMERIC_FEATURES) + hot, outputCol=FEATURES),
     ]
 

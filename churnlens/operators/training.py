@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -33,6 +34,19 @@ class TrainedModel:
     params: dict = field(default_factory=dict)
 
 
+def min_leaf_rows(churn_rate: float, min_child_weight: float = 1.0) -> int:
+    """Smallest leaf, in rows, whose summed logistic hessian reaches ``min_child_weight``.
+
+    Second-order boosters refuse leaves whose hessian sum ``sum p(1-p)`` is
+    below ``min_child_weight`` (1 by default). Spark's trees count rows
+    instead, so the same floor is expressed in rows at the training churn rate.
+    """
+    h = churn_rate * (1.0 - churn_rate)
+    if h <= 0:
+        return 1
+    return max(1, math.ceil(min_child_weight / h))
+
+
 def _evaluate(model: PipelineModel, rows: DataFrame) -> tuple[float | None, float]:
     scored = score(model, rows, keep=("is_churn",))
     auc = metrics.roc_auc(scored).first()["auc"]
@@ -54,7 +68,8 @@ def train_churn_model(spark: SparkSession, snapshot: DataFrame, model_path: str,
     train = with_label(split.where(F.col("split") == TRAIN))
     valid = with_label(split.where(F.col("split") == VALID))
     test = with_label(split.where(F.col("split") == TEST))
-    params = {**GBT_PARAMS, "seed": seed, **gbt_overrides}
+    rate = train.agg(F.avg(LABEL)).first()[0] or 0.0
+    params = {**GBT_PARAMS, "seed": seed, "minInstancesPerNode": min_leaf_rows(rate), **gbt_overrides}
     model = churn_pipeline(**params).fit(train)
     uri = save_model(spark, model, model_path, snapshot.select(*MODEL_FEATURES).schema)
     valid_auc, valid_loss = _evaluate(model, valid)
