@@ -16,6 +16,9 @@ from churnlens.functions.cleaning import clean_age, clean_city, clean_gender
 from churnlens.functions.dates import parse_yyyymmdd
 from churnlens.schemas import LOG_COUNTERS, UNKNOWN
 
+# Sort key of an undated transaction: after every real epoch day.
+UNDATED_DAY = 1 << 40
+
 # Trailing windows, in days before the reference date (inclusive).
 WINDOW_7D = 7
 WINDOW_14D = 14
@@ -143,12 +146,11 @@ def transaction_features(payment_txns: DataFrame, reference_date) -> DataFrame:
         F.coalesce(F.col("is_cancel"), F.lit(0)).cast("int").alias("cancel"),
         F.coalesce(F.col("is_auto_renew"), F.lit(0)).cast("int").alias("renew"),
     )
-    # The latest transaction: a NULL date counts as latest.
-    latest_key = F.struct(
-        F.col("txn_date").isNull().cast("int").alias("undated"),
-        F.col("txn_date").alias("txn_date"),
-        F.col("renew").alias("renew"),
-    )
+    # The latest transaction as one long, so the raw-row aggregate stays a
+    # hash aggregate: epoch day * 2 + renewal flag, with undated rows above
+    # every date (a NULL date counts as latest).
+    day = F.coalesce(F.unix_date("txn_date").cast("long"), F.lit(UNDATED_DAY))
+    latest_key = day * 2 + F.col("renew").cast("long")
     per_method = tx.groupBy("msno", "method").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("txn_date").alias("first_txn"),
@@ -179,7 +181,7 @@ def transaction_features(payment_txns: DataFrame, reference_date) -> DataFrame:
             F.datediff(F.coalesce(F.col("last_expire"), r), F.col("first_txn")) / F.lit(30.0),
         ).otherwise(F.lit(0.0)).alias("service_months"),
         F.col("cancel").cast("double").alias("had_cancel"),
-        F.col("latest.renew").cast("double").alias("latest_is_auto_renew"),
+        F.pmod(F.col("latest"), F.lit(2)).cast("double").alias("latest_is_auto_renew"),
         F.when(dominant["is_null"] == 1, F.lit(UNKNOWN))
         .otherwise((-dominant["neg_method"]).cast("string"))
         .alias("dominant_payment_method"),
