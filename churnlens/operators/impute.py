@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BAND_ACCURACY = 10_000
 
 
-def _long_form(df: DataFrame, cols, value_type: str) -> DataFrame:
+def long_form(df: DataFrame, cols, value_type: str) -> DataFrame:
     """``(feature, value)`` rows for the non-NULL values of ``cols``."""
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast(value_type).alias("value")) for c in cols
@@ -31,7 +31,7 @@ def median_table(df: DataFrame, cols, accuracy: int = BAND_ACCURACY) -> DataFram
     """Exact medians per column: ``(feature, median)``, the mean of the two middle values
     for an even count and NULL for a column without values. Repeated rows count each time."""
     cols = list(cols)
-    long = _long_form(df, cols, "double")
+    long = long_form(df, cols, "double")
     eps = 2.0 / accuracy
     stats = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"),
@@ -67,7 +67,7 @@ def median_table(df: DataFrame, cols, accuracy: int = BAND_ACCURACY) -> DataFram
 def mode_table(df: DataFrame, cols) -> DataFrame:
     """Most frequent non-NULL value per column, ties to the smallest in code-point order."""
     cols = list(cols)
-    counts = _long_form(df, cols, "string").groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = long_form(df, cols, "string").groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
     best = counts.groupBy("feature").agg(F.max("cnt").alias("cnt"))
     modes = counts.join(best, ["feature", "cnt"]).groupBy("feature").agg(F.min("value").alias("mode"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")

@@ -58,9 +58,8 @@ def feature_stages() -> list:
 
 def churn_pipeline(**gbt_overrides) -> Pipeline:
     """Feature stages followed by logistic gradient-boosted trees."""
-    params = {**GBT_PARAMS, **gbt_overrides}
-    gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, cacheNodeIds=True,
-                        checkpointInterval=10, **params)
+    params = {"cacheNodeIds": True, "checkpointInterval": 10, **GBT_PARAMS, **gbt_overrides}
+    gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, **params)
     return Pipeline(stages=feature_stages() + [gbt])
 
 

@@ -67,7 +67,7 @@ def approx_median_impute_job(spark: SparkSession, data_dir: str, reference_date=
                              accuracy: int = 10_000) -> DataFrame:
     """Approximate medians (rank error at most 1/accuracy of the count) and NULLs filled."""
     rows = _unfilled_labelled(spark, data_dir, reference_date)
-    long = impute._long_form(rows, NUMERIC_FEATURES, "double")
+    long = impute.long_form(rows, NUMERIC_FEATURES, "double")
     medians = long.groupBy("feature").agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
     names = spark.createDataFrame([(c,) for c in NUMERIC_FEATURES], "feature string")
     return names.join(medians, "feature", "left").join(impute.null_counts(rows, NUMERIC_FEATURES), "feature") \
@@ -86,7 +86,7 @@ def approx_feature_quantiles_job(spark: SparkSession, data_dir: str, reference_d
                                  quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:
     """Approximate deciles and quartiles of every numeric snapshot feature."""
     snap, _ = stored_snapshot(spark, data_dir, reference_date)
-    long = impute._long_form(snap, NUMERIC_FEATURES, "double")
+    long = impute.long_form(snap, NUMERIC_FEATURES, "double")
     qs = long.groupBy("feature").agg(F.percentile_approx("value", list(quantiles), accuracy).alias("v"))
     return qs.select("feature", F.posexplode("v").alias("i", "value")).select(
         "feature", F.element_at(F.array(*[F.lit(float(q)) for q in quantiles]), F.col("i") + 1).alias("q"),

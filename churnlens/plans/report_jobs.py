@@ -126,3 +126,19 @@ def risk_report_job(spark: SparkSession, data_dir: str, reference_date=None, num
         return spark.read.parquet(path)
     finally:
         scored.unpersist()
+
+
+def churn_rate_by_segment_job(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
+    """Churn rate per gender, city and dominant payment method of labelled snapshot users."""
+    from churnlens.operators.cohorts import churn_rate_by_segment
+
+    snap, _ = stored_snapshot(spark, data_dir, reference_date)
+    return churn_rate_by_segment(snap)
+
+
+def weekly_listening_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly active listeners, plays and listening hours."""
+    from churnlens.operators.cohorts import weekly_listening
+    from churnlens.plans.inputs import raw_tables
+
+    return weekly_listening(raw_tables(spark, data_dir)["user_logs"])
