@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.scoring import churn_decision
+from churnlens.operators.keys import restrict_to
 from churnlens.operators.model import score
 from churnlens.operators.online import DEFAULT_PREFIX, decode_records
 
@@ -19,8 +20,7 @@ def predict_requests(requests: DataFrame, store: DataFrame, model: PipelineModel
     the requests, so popular users asked about many times cost one score.
     """
     keyed = requests.withColumn("key", F.concat(F.lit(prefix), F.col("msno")))
-    wanted = keyed.select("key").where(F.col("key").isNotNull()).distinct()
-    found = store.join(wanted, "key", "left_semi")
+    found = restrict_to(store, keyed, "key")
     decoded = decode_records(found, prefix).withColumn("key", F.concat(F.lit(prefix), F.col("msno")))
     scores = score(model, decoded, keep=("key",)).select(
         "key", "churn_probability", F.lit(True).alias("_found"))

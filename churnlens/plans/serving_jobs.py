@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import model as churn_model, online, serving
 from churnlens.plans.inputs import service_table, stored_snapshot
@@ -25,10 +26,11 @@ def publish_features(spark: SparkSession, snapshot: DataFrame, store_root: str,
     """
     if snapshot.isEmpty():
         raise ValueError("the snapshot is empty; nothing to publish")
-    records = online.encode_records(snapshot, prefix)
+    seen = Observation()
+    records = online.encode_records(snapshot, prefix).observe(seen, F.count(F.lit(1)).alias("records"))
     store = read_current(spark, store_root, online.STORE_SCHEMA)
     report = publish_version(spark, online.upsert(store, records), store_root)
-    written = records.count()
+    written = int(seen.get.get("records", 0))
     log.info("published %d feature records; store now holds %d keys", written, report.rows)
     return read_current(spark, store_root, online.STORE_SCHEMA), written
 

@@ -79,7 +79,7 @@ def stream_feedback_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _paths(spark, "stream_feedback_join")
     run_to_end(predictions.start_feedback_join(
         spark, table_path(data_dir, "label_feedback"), service_table(spark, data_dir, "prediction_log"), out, ck))
-    return spark.read.parquet(out)
+    return predictions.joined_feedback(spark, out)
 
 
 def stream_score_requests_job(spark: SparkSession, data_dir: str, reference_date=None, num_trees: int = 250,

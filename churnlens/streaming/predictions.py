@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.operators.keys import restrict_to
 from churnlens.operators.serving import predict_requests
 from churnlens.schemas import SERVICE_SCHEMAS
 from churnlens.sources.raw import read_stream
-from churnlens.streaming.common import read_partials, start_file_sink, start_partials
+from churnlens.streaming.common import read_partials, start_partials
 
 # --- hourly prediction counts -------------------------------------------------
 
@@ -52,9 +53,13 @@ FEEDBACK_JOIN_COLUMNS = ("feedback_id", "prediction_id", "msno", "snapshot_date"
 
 
 def join_feedback(feedback: DataFrame, prediction_log: DataFrame) -> DataFrame:
-    """Feedback rows with the linked prediction's score and version (NULL when unlinked)."""
-    preds = prediction_log.select("prediction_id", "churn_probability", "model_version",
-                                  F.lit(True).alias("_exists"))
+    """Feedback rows with the linked prediction's score and version (NULL when unlinked).
+
+    The log is first narrowed to the ids the feedback mentions, so a small
+    batch of feedback never shuffles the whole log.
+    """
+    preds = restrict_to(prediction_log.select("prediction_id", "churn_probability", "model_version"),
+                        feedback, "prediction_id").withColumn("_exists", F.lit(True))
     linked = feedback.where(F.col("prediction_id").isNotNull()).join(preds, "prediction_id", "left") \
         .withColumn("prediction_id", F.when(F.col("_exists"), F.col("prediction_id")))
     unlinked = feedback.where(F.col("prediction_id").isNull()).select(
@@ -63,10 +68,24 @@ def join_feedback(feedback: DataFrame, prediction_log: DataFrame) -> DataFrame:
     return linked.select(*FEEDBACK_JOIN_COLUMNS).unionByName(unlinked.select(*FEEDBACK_JOIN_COLUMNS))
 
 
-def start_feedback_join(spark: SparkSession, source: str, prediction_log: DataFrame, out_path: str,
+FEEDBACK_JOIN_SCHEMA = T.StructType([
+    T.StructField("feedback_id", T.LongType()), T.StructField("prediction_id", T.LongType()),
+    T.StructField("msno", T.StringType()), T.StructField("snapshot_date", T.DateType()),
+    T.StructField("actual_churn", T.ShortType()), T.StructField("churn_probability", T.DoubleType()),
+    T.StructField("model_version", T.StringType()), T.StructField("batch_id", T.LongType()),
+])
+
+
+def start_feedback_join(spark: SparkSession, source: str, prediction_log: DataFrame, out_root: str,
                         checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Join each micro-batch of feedback to the fixed log, one output folder per batch."""
     stream = read_stream(spark, source, SERVICE_SCHEMAS["label_feedback"], max_files_per_trigger)
-    return start_file_sink(join_feedback(stream, prediction_log), out_path, checkpoint, available_now)
+    return start_partials(stream, out_root, checkpoint, lambda b: join_feedback(b, prediction_log),
+                          available_now)
+
+
+def joined_feedback(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_partials(spark, out_root, FEEDBACK_JOIN_SCHEMA).drop("batch_id")
 
 
 # --- scoring requests as they arrive ---------------------------------------------

@@ -90,4 +90,4 @@ def test_feedback_join_matches_batch_link(spark, sf001, tmp_path):
     plog = spark.read.parquet(os.path.join(sf001, "prediction_log.parquet"))
     run_to_end(predictions.start_feedback_join(spark, os.path.join(sf001, "label_feedback.parquet"), plog, out, ck))
     batch = predictions.join_feedback(spark.read.parquet(os.path.join(sf001, "label_feedback.parquet")), plog)
-    assert_same_rows(spark.read.parquet(out), batch.toPandas())
+    assert_same_rows(predictions.joined_feedback(spark, out), batch.toPandas())
