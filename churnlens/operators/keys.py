@@ -12,11 +12,19 @@ BROADCAST_KEYS = 2_000_000
 def distinct_keys(df: DataFrame, cols) -> DataFrame:
     """Distinct non-NULL key tuples of ``df``, broadcast when their count is small enough."""
     cols = [cols] if isinstance(cols, str) else list(cols)
-    keys = df.select(*cols).dropna(subset=cols).distinct()
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    keys, _ = key_set(df, cols)
+    return keys
 
 
 def restrict_to(big: DataFrame, small: DataFrame, cols) -> DataFrame:
     """Rows of ``big`` whose key appears in ``small`` (a semi-join on a checked broadcast)."""
     cols = [cols] if isinstance(cols, str) else list(cols)
     return big.join(distinct_keys(small, cols), cols, "left_semi")
+
+
+def key_set(df: DataFrame, cols) -> tuple[DataFrame, bool]:
+    """Distinct non-NULL keys of ``df`` and whether they are few enough to broadcast."""
+    cols = [cols] if isinstance(cols, str) else list(cols)
+    keys = df.select(*cols).dropna(subset=cols).distinct()
+    small = keys.count() <= BROADCAST_KEYS
+    return (F.broadcast(keys) if small else keys), small

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.operators.keys import key_set
 from churnlens.schemas import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, UNKNOWN
 
 DEFAULT_PREFIX = "features:"
@@ -67,8 +68,17 @@ def decode_records(store: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 
 
 def lookup(requests: DataFrame, store: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Every request row with ``found`` and the stored map; keys match exactly (no trimming)."""
+    """Every request row with ``found`` and the stored map; keys match exactly (no trimming).
+
+    The store is narrowed to the requested keys before the join, and the
+    narrowed records are broadcast when the key count allows, so popular keys
+    asked about many times never pile up in one join task.
+    """
     keyed = requests.withColumn("key", F.concat(F.lit(prefix), F.col("msno")))
-    hits = store.select("key", "fields", F.lit(True).alias("_found"))
+    keys, small = key_set(keyed, "key")
+    # Only records of requested keys leave the store; at most one per key.
+    hits = store.join(keys, "key", "left_semi").select("key", "fields", F.lit(True).alias("_found"))
+    if small:
+        hits = F.broadcast(hits)
     return keyed.join(hits, "key", "left").select(
         "request_id", "msno", F.coalesce(F.col("_found"), F.lit(False)).alias("found"), "fields")

@@ -93,7 +93,17 @@ def date_parse_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def label_member_preview(labels: DataFrame, members: DataFrame, limit: int = 10) -> DataFrame:
-    """The first ``limit`` label rows left-joined to member cities, by msno, label, city."""
-    joined = labels.select("msno", "is_churn").join(members.select("msno", "city"), "msno", "left")
+    """The first ``limit`` label rows left-joined to member cities, by msno, label, city.
+
+    Every label row yields at least one joined row, and label rows tied on
+    ``(msno, is_churn)`` yield identical joined rows, so only the first
+    ``limit`` label rows (a top-k, not a sort) and the members sharing their
+    keys take part in the join.
+    """
+    first = labels.select("msno", "is_churn").orderBy(
+        F.col("msno").asc(), F.col("is_churn").asc_nulls_first()).limit(limit)
+    keys = F.broadcast(first.select("msno").distinct())
+    matched = members.select("msno", "city").join(keys, "msno", "left_semi")
+    joined = first.join(matched, "msno", "left")
     return joined.orderBy(F.col("msno").asc(), F.col("is_churn").asc_nulls_first(),
                           F.col("city").asc_nulls_first()).limit(limit)
