@@ -74,3 +74,31 @@ def stored_snapshot(spark: SparkSession, data_dir: str, reference_date=None,
     with _lock:
         _stored[key] = (path, r)
     return df, r
+
+
+_unfilled: dict[tuple, str] = {}
+
+
+def stored_unfilled_labelled(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
+    """Labelled snapshot rows before the final fill (NULL where a user lacks a source).
+
+    Imputation fits read it several times, so it is written once per session
+    and read back rather than recomputed from the raw feeds on every pass.
+    """
+    from pyspark.sql import functions as F
+
+    from churnlens.operators.features import resolve_reference_date
+    from churnlens.operators.snapshot import join_features
+
+    t = raw_tables(spark, data_dir)
+    r = as_date(reference_date) or resolve_reference_date(t["payment_txns"], t["user_logs"])
+    key = (checkpoint_root(spark), data_dir, r, spark.sparkContext.applicationId)
+    with _lock:
+        hit = _unfilled.get(key)
+    if hit is None:
+        rows = join_features(t["churn_labels"], t["members"], t["payment_txns"], t["user_logs"], r)
+        hit = new_run_path(spark, "unfilled_snapshot")
+        write_counted(rows.where(F.col("is_churn").isNotNull()), hit)
+        with _lock:
+            _unfilled[key] = hit
+    return spark.read.parquet(hit)

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import impute, model as churn_model, training
-from churnlens.operators.snapshot import join_features
-from churnlens.plans.inputs import as_date, raw_tables, stored_snapshot
-from churnlens.operators.features import resolve_reference_date
+from churnlens.plans.inputs import stored_snapshot, stored_unfilled_labelled
 from churnlens.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from churnlens.workspace import checkpoint_root, workspace_root
 
@@ -44,10 +42,7 @@ def trained_model(spark: SparkSession, data_dir: str, reference_date=None, num_t
 
 
 def _unfilled_labelled(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
-    t = raw_tables(spark, data_dir)
-    r = as_date(reference_date) or resolve_reference_date(t["payment_txns"], t["user_logs"])
-    rows = join_features(t["churn_labels"], t["members"], t["payment_txns"], t["user_logs"], r)
-    return rows.where(F.col("is_churn").isNotNull())
+    return stored_unfilled_labelled(spark, data_dir, reference_date)
 
 
 def _labelled_snapshot(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
