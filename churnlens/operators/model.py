@@ -67,6 +67,24 @@ def with_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LABEL, F.col("is_churn").cast("double"))
 
 
+def training_frame(snapshot: DataFrame) -> DataFrame:
+    """Labelled rows with an integer label; non-numeric feature values become NULL for the imputers."""
+    return snapshot.where(F.col("is_churn").isNotNull()).withColumns({
+        "is_churn": F.col("is_churn").cast("int"),
+        **{c: F.col(c).try_cast("double") for c in NUMERIC_FEATURES},
+    })
+
+
+def scoring_frame(snapshot: DataFrame) -> DataFrame:
+    """Every row kept; bad, NaN or missing numerics become 0.0 and missing categoricals 'unknown'."""
+    numeric = {
+        c: F.coalesce(F.nanvl(F.col(c).try_cast("double"), F.lit(None).cast("double")), F.lit(0.0))
+        for c in NUMERIC_FEATURES
+    }
+    categorical = {c: F.coalesce(F.col(c).cast("string"), F.lit("unknown")) for c in CATEGORICAL_FEATURES}
+    return snapshot.withColumns({**numeric, **categorical})
+
+
 def score(model: PipelineModel, rows: DataFrame, keep=("msno",)) -> DataFrame:
     """``keep`` columns plus ``churn_probability``, ``risk_band`` and ``churn_prediction``."""
     scored = model.transform(rows)

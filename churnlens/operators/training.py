@@ -16,6 +16,7 @@ from churnlens.operators.model import (
     LABEL,
     churn_pipeline,
     save_model,
+    training_frame,
     score,
     with_label,
 )
@@ -61,7 +62,7 @@ def train_churn_model(spark: SparkSession, snapshot: DataFrame, model_path: str,
     Refuses an empty labelled snapshot. The split is checkpointed to the
     shared checkpoint folder so the three parts are read from stable data.
     """
-    labelled = snapshot.where(F.col("is_churn").isNotNull())
+    labelled = training_frame(snapshot)
     if labelled.isEmpty():
         raise ValueError("the snapshot has no labelled rows; build the feature snapshot first")
     split = stratified_split(labelled.select(*SNAPSHOT_COLUMNS), seed=seed).checkpoint(eager=True)

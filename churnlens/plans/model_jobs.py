@@ -138,7 +138,7 @@ def batch_score_job(spark: SparkSession, data_dir: str, reference_date=None, num
     model, schema = churn_model.load_model(spark, trained.uri)
     snap, _ = stored_snapshot(spark, data_dir, reference_date)
     churn_model.check_input(snap, schema)
-    return churn_model.score(model, snap)
+    return churn_model.score(model, churn_model.scoring_frame(snap))
 
 
 def model_roundtrip_job(spark: SparkSession, data_dir: str, reference_date=None, num_trees: int = 250,

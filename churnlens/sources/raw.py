@@ -45,6 +45,20 @@ def read_feed(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     return text.select(*cols)
 
 
+def read_feed_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A CSV feed exactly as written: every declared column as text, by header name.
+
+    Only an empty field is missing; tokens such as ``NA`` stay text so that a
+    strict load can reject them.
+    """
+    schema = RAW_SCHEMAS[table]
+    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{path}: missing columns {missing}")
+    return text.select(*[F.col(f"`{f.name}`").alias(f.name) for f in schema.fields])
+
+
 def read_service_log(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a service log (requests, predictions, feedback) with its declared schema."""
     return spark.read.schema(SERVICE_SCHEMAS[table]).parquet(path)

@@ -81,3 +81,41 @@ def test_strict_reload_is_all_or_nothing(spark, sf001, tmp_path):
 def test_strict_reload_fails_on_sample_data(spark, sf001, tmp_path):
     with pytest.raises(StrictLoadError):
         strict_reload(spark, {t: table_path(sf001, t) for t in RAW_TABLES}, str(tmp_path / "s"))
+
+
+# Made-up CSV feeds: one holds an NA token in an integer column.
+LABELS_CSV = "msno,is_churn\nA,0\nB,1\n"
+MEMBERS_CSV = "msno,city,bd,gender,registered_via,registration_init_time\nA,1,20,male,7,20150101\nB,,30,,7,\n"
+PAYMENTS_CSV = ("msno,payment_method_id,payment_plan_days,plan_list_price,actual_amount_paid,is_auto_renew,"
+                "transaction_date,membership_expire_date,is_cancel\nA,41,30,149,149,1,20170101,20170131,0\n")
+LOGS_GOOD = "msno,date,num_25,num_50,num_75,num_985,num_100,num_unq,total_secs\nA,20170331,1,0,0,0,3,4,NaN\n"
+LOGS_BAD = "msno,date,num_25,num_50,num_75,num_985,num_100,num_unq,total_secs\nA,NA,1,0,0,0,3,4,100\n"
+
+
+def _write_feeds(folder, logs):
+    paths = {}
+    for name, text in (("churn_labels", LABELS_CSV), ("members", MEMBERS_CSV),
+                       ("payment_txns", PAYMENTS_CSV), ("user_logs", logs)):
+        p = folder / f"{name}.csv"
+        p.write_text(text)
+        paths[name] = str(p)
+    return paths
+
+
+def test_strict_csv_load_checks_raw_text(spark, tmp_path):
+    good = tmp_path / "good"
+    good.mkdir()
+    loaded = {r["table_name"]: r["rows_loaded"]
+              for r in strict_reload(spark, _write_feeds(good, LOGS_GOOD), str(tmp_path / "t"), fmt="csv").collect()}
+    assert loaded == {"churn_labels": 2, "members": 2, "payment_txns": 1, "user_logs": 1}
+    members = current_strict_table(spark, str(tmp_path / "t"), "members").orderBy("msno").collect()
+    assert members[1]["city"] is None and members[1]["gender"] is None
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    with pytest.raises(StrictLoadError, match="user_logs"):
+        strict_reload(spark, _write_feeds(bad, LOGS_BAD), str(tmp_path / "t"), fmt="csv")
+
+
+def test_invalid_manifest_is_rejected(spark, tmp_path):
+    with pytest.raises(ValueError, match="invalid manifest"):
+        ingest_raw_tables(spark, {"members": "x"}, str(tmp_path / "t"))
