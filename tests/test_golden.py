@@ -111,7 +111,7 @@ def test_parse_yyyymmdd(spark):
 
 
 def test_gender_rules(spark):
-    # Odd spellings as they occur in profile exports.
+    # Made-up profile values with odd spellings, padding and invisible characters.
     raw = ["Male", "FEMALE", " female", "male ", "ＭＡＬＥ", "Female​", "M", "f", "", None]
     df = spark.createDataFrame([("x", 1, 20, g, 1, None) for g in raw], RAW_SCHEMAS["members"])
     got = [r["gender"] for r in member_features(df).collect()]
