@@ -51,8 +51,48 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def read_partials(spark: SparkSession, out_root: str, schema) -> DataFrame:
-    """All batch partials written so far (empty before the first batch)."""
+def _compacted_root(out_root: str) -> str:
+    return out_root.rstrip("/") + "_compacted"
+
+
+def _raw_partials(spark: SparkSession, out_root: str, schema) -> DataFrame:
     if not path_exists(spark, out_root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(out_root)
+
+
+def read_partials(spark: SparkSession, out_root: str, schema) -> DataFrame:
+    """All partials so far: the latest compaction plus the batches written after it."""
+    from pyspark.sql import functions as F
+
+    parts = _raw_partials(spark, out_root, schema)
+    pointer = f"{_compacted_root(out_root)}/_current"
+    if not path_exists(spark, pointer):
+        return parts
+    cur = spark.read.parquet(pointer).first()
+    compacted = spark.read.schema(schema).parquet(cur["path"])
+    return compacted.unionByName(parts.where(F.col("batch_id") > F.lit(cur["upto"])))
+
+
+def compact_partials(spark: SparkSession, out_root: str, schema,
+                     merge: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Merge every partial written so far into one table, so reads stay cheap as batches pile up.
+
+    The merged rows go to a new folder and a pointer records the last batch
+    they cover; batch folders are left in place and later batches are still
+    read on top. Returns the last covered batch id (None before any batch).
+    """
+    from pyspark.sql import functions as F
+
+    current = read_partials(spark, out_root, schema)
+    upto = current.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    root = _compacted_root(out_root)
+    path = f"{root}/upto={upto}"
+    merged = merge(current.where(F.col("batch_id") <= upto).drop("batch_id")).withColumn(
+        "batch_id", F.lit(upto).cast("long"))
+    merged.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(path, int(upto))], "path string, upto long").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{root}/_current")
+    return int(upto)

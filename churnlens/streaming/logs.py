@@ -13,7 +13,13 @@ from churnlens.operators.features import finish_log_features, log_partials, merg
 from churnlens.schemas import LOG_COUNTERS, RAW_SCHEMAS
 from churnlens.sources.raw import read_stream
 from churnlens.sources.typed import typed_table
-from churnlens.streaming.common import read_partials, run_to_end, start_file_sink, start_partials
+from churnlens.streaming.common import (
+    compact_partials,
+    read_partials,
+    run_to_end,
+    start_file_sink,
+    start_partials,
+)
 
 COUNTERS = LOG_COUNTERS + ("num_unq",)
 DEFAULT_FUTURE_CUTOFF = "2025-05-31"
@@ -57,16 +63,24 @@ def start_daily_listening(spark: SparkSession, source: str, out_root: str, check
                           daily_partials, available_now)
 
 
-def daily_listening(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current per-user daily totals merged from the batch partials."""
-    parts = read_partials(spark, out_root, DAILY_PARTIAL_SCHEMA)
+def merge_daily(parts: DataFrame) -> DataFrame:
     return parts.groupBy("msno", "date").agg(
         F.sum("rows").alias("rows"),
         *[F.sum(c).alias(c) for c in COUNTERS],
-        F.coalesce(F.sum("total_secs"), F.lit(0.0)).alias("total_secs"),
+        F.sum("total_secs").alias("total_secs"),
     )
 
 
+def daily_listening(spark: SparkSession, out_root: str) -> DataFrame:
+    """Current per-user daily totals merged from the batch partials."""
+    merged = merge_daily(read_partials(spark, out_root, DAILY_PARTIAL_SCHEMA))
+    return merged.withColumn("total_secs", F.coalesce(F.col("total_secs"), F.lit(0.0)))
+
+
+def compact_daily_listening(spark: SparkSession, out_root: str) -> int | None:
+    return compact_partials(spark, out_root, DAILY_PARTIAL_SCHEMA, merge_daily)
+
+
 # --- listening features at a fixed reference date ----------------------------
 
 LOG_PARTIAL_SCHEMA = T.StructType([
@@ -84,6 +98,10 @@ def start_log_features(spark: SparkSession, source: str, reference_date, out_roo
                           lambda b: log_partials(b, reference_date), available_now)
 
 
+def compact_log_features(spark: SparkSession, out_root: str) -> int | None:
+    return compact_partials(spark, out_root, LOG_PARTIAL_SCHEMA, merge_log_partials)
+
+
 def streamed_log_features(spark: SparkSession, out_root: str, reference_date) -> DataFrame:
     """The ten listening features from every batch seen so far."""
     parts = read_partials(spark, out_root, LOG_PARTIAL_SCHEMA).drop("batch_id")
@@ -118,6 +136,11 @@ def start_log_quality(spark: SparkSession, source: str, out_root: str, checkpoin
                           lambda b: quality_partials(b, future_cutoff), available_now)
 
 
+def compact_log_quality(spark: SparkSession, out_root: str) -> int | None:
+    return compact_partials(spark, out_root, QUALITY_SCHEMA,
+                            lambda p: p.agg(*[F.sum(c).alias(c) for c in QUALITY_CHECKS]))
+
+
 def log_quality(spark: SparkSession, out_root: str) -> DataFrame:
     """Rows failing each check so far; every check has a row, zero included."""
     parts = read_partials(spark, out_root, QUALITY_SCHEMA)

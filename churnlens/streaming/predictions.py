@@ -11,7 +11,7 @@ from churnlens.operators.keys import restrict_to
 from churnlens.operators.serving import predict_requests
 from churnlens.schemas import SERVICE_SCHEMAS
 from churnlens.sources.raw import read_stream
-from churnlens.streaming.common import read_partials, start_partials
+from churnlens.streaming.common import compact_partials, read_partials, start_partials
 
 # --- hourly prediction counts -------------------------------------------------
 
@@ -36,14 +36,22 @@ def start_prediction_monitor(spark: SparkSession, source: str, out_root: str, ch
     return start_partials(stream, out_root, checkpoint, monitor_partials, available_now)
 
 
+def merge_monitor(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("hour", "model_version").agg(
+        F.sum("predictions").alias("predictions"), F.sum("sum_probability").alias("sum_probability"),
+        F.sum("positives").alias("positives"))
+
+
+def compact_prediction_monitor(spark: SparkSession, out_root: str) -> int | None:
+    return compact_partials(spark, out_root, MONITOR_SCHEMA, merge_monitor)
+
+
 def prediction_monitor(spark: SparkSession, out_root: str) -> DataFrame:
     """Predictions, mean probability and positives per UTC hour and model version."""
-    parts = read_partials(spark, out_root, MONITOR_SCHEMA)
-    merged = parts.groupBy("hour", "model_version").agg(
-        F.sum("predictions").alias("predictions"), F.sum("sum_probability").alias("s"),
-        F.sum("positives").alias("positives"))
+    merged = merge_monitor(read_partials(spark, out_root, MONITOR_SCHEMA))
     return merged.select("hour", "model_version", "predictions",
-                         (F.col("s") / F.col("predictions")).alias("mean_probability"), "positives")
+                         (F.col("sum_probability") / F.col("predictions")).alias("mean_probability"),
+                         "positives")
 
 
 # --- feedback joined to the prediction it judges ------------------------------

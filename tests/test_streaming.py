@@ -51,6 +51,19 @@ def test_log_features_resume(spark, sf001, chunks, tmp_path):
     assert_same_rows(logs.streamed_log_features(spark, out, R), expected.toPandas())
 
 
+def test_compaction_keeps_results(spark, sf001, chunks, tmp_path):
+    source, out, ck = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ck")
+    _feed(chunks, source, 2)
+    run_to_end(logs.start_log_features(spark, str(source), R, out, ck, max_files_per_trigger=1))
+    assert logs.compact_log_features(spark, out) == 1
+    _feed(chunks, source, 4)
+    run_to_end(logs.start_log_features(spark, str(source), R, out, ck, max_files_per_trigger=1))
+    expected = log_features(spark.read.parquet(os.path.join(sf001, "user_logs.parquet")), R)
+    assert_same_rows(logs.streamed_log_features(spark, out, R), expected.toPandas())
+    assert logs.compact_log_features(spark, out) == 3
+    assert_same_rows(logs.streamed_log_features(spark, out, R), expected.toPandas())
+
+
 def test_daily_listening_resume_and_replay(spark, sf001, chunks, tmp_path):
     source, out, ck = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ck")
     _feed(chunks, source, 1)
@@ -61,6 +74,7 @@ def test_daily_listening_resume_and_replay(spark, sf001, chunks, tmp_path):
     assert_same_rows(logs.daily_listening(spark, out), first)
     _feed(chunks, source, 4)
     run_to_end(logs.start_daily_listening(spark, str(source), out, ck))
+    logs.compact_daily_listening(spark, out)
     got = logs.daily_listening(spark, out)
     raw = spark.read.parquet(os.path.join(sf001, "user_logs.parquet"))
     assert got.agg(F.sum("rows")).first()[0] == logs.daily_partials(raw).agg(F.sum("rows")).first()[0]
