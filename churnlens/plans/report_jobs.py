@@ -120,7 +120,7 @@ def risk_report_job(spark: SparkSession, data_dir: str, reference_date=None, num
     # Each section reads the scored snapshot; keep it for the job's few passes.
     scored = scores.persist()
     try:
-        doc = risk_report(scored, uri, generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        doc = risk_report(scored, uri, generated_at or dt.datetime.now(dt.timezone.utc))
         path = new_run_path(spark, "risk_report")
         write_counted(doc, path)
         return spark.read.parquet(path)

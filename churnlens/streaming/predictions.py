@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnlens.functions.dates import utc_hour
 from churnlens.operators.keys import restrict_to
 from churnlens.operators.serving import predict_requests
 from churnlens.schemas import SERVICE_SCHEMAS
@@ -23,7 +24,7 @@ MONITOR_SCHEMA = T.StructType([
 
 
 def monitor_partials(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(F.date_trunc("hour", "created_at").alias("hour"), "model_version").agg(
+    return batch.groupBy(utc_hour("created_at").alias("hour"), "model_version").agg(
         F.count(F.lit(1)).alias("predictions"),
         F.sum("churn_probability").alias("sum_probability"),
         F.count_if(F.col("churn_label") == 1).alias("positives"),

@@ -110,3 +110,22 @@ def test_repartitioning_changes_nothing(snapshot):
     b = report.segment_distribution(b_scored).union(
         report.risk_overview(b_scored).selectExpr("'bands'", "risk_band", "risk_band", "count", "pct"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_utc_day_and_hour_ignore_session_zone(spark):
+    import datetime as dt
+
+    from churnlens.functions.dates import utc_date, utc_hour
+
+    # 23:30 UTC is already the next day in a zone east of UTC.
+    instant = dt.datetime(2025, 5, 20, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(instant,)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = df.select(utc_date("ts").alias("d"), F.unix_micros(utc_hour("ts")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["d"] == dt.date(2025, 5, 20)
+    expected = dt.datetime(2025, 5, 20, 23, 0, tzinfo=dt.timezone.utc).timestamp() * 1_000_000
+    assert row["h"] == int(expected)
