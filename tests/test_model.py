@@ -91,3 +91,23 @@ def test_requests_score_like_the_batch(spark, sf001, trained):
 def test_missing_model_fails_clearly(spark, tmp_path):
     with pytest.raises(RuntimeError, match="cannot load the churn model"):
         churn_model.load_model(spark, str(tmp_path / "nothing"))
+
+
+@pytest.fixture(scope="module")
+def trained_larger(spark, data_root):
+    import os
+
+    return model_jobs.trained_model(spark, os.path.join(data_root, "sf0.1"), "2025-05-31")
+
+
+def test_acceptance_on_the_larger_sample(trained_larger):
+    """With ~9,000 training rows the held-out criteria hold."""
+    m = trained_larger.metrics
+    assert m["test_auc"] > 0.5
+    train = trained_larger.split.where("split = 'train'")
+    rate = train.agg(F.avg(F.col("is_churn").cast("double"))).first()[0]
+    y = trained_larger.split.where("split = 'test'").toPandas()["is_churn"].astype(float)
+    baseline = float(-(y * math.log(rate) + (1 - y) * math.log(1 - rate)).mean())
+    assert m["test_logloss"] < baseline
+    curve = training.validation_curve(trained_larger)
+    assert curve[-1][1] < curve[0][1]
