@@ -23,8 +23,10 @@ def roc_auc(scored: DataFrame, label_col: str = "is_churn", score_col: str = "ch
     """
     groups = list(group_cols)
     y = F.col(label_col)
+    # One row per distinct score: small, and read by several passes below, so
+    # it is materialised once in the shared checkpoint folder.
     per_score = scored.where(y.isNotNull()).groupBy(*groups, score_col).agg(
-        F.count_if(y == 1).alias("_pos"), F.count_if(y != 1).alias("_neg"))
+        F.count_if(y == 1).alias("_pos"), F.count_if(y != 1).alias("_neg")).checkpoint(eager=True)
     ranked = ordered_prefix_sum(per_score, score_col, partition_by=groups, weight="_neg",
                                 target_rows=target_rows, out="_neg_below")
     wins = F.col("_pos").cast("double") * (F.col("_neg_below") + 0.5 * F.col("_neg"))
