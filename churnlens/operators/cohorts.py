@@ -45,3 +45,32 @@ def weekly_listening(user_logs: DataFrame) -> DataFrame:
         F.coalesce(F.sum("num_100"), F.lit(0)).cast("long").alias("full_plays"),
         (F.coalesce(F.sum("secs"), F.lit(0.0)) / 3600.0).alias("listening_hours"),
     )
+
+
+# Tenure bands in months: [lower, upper) with labels; the last is open-ended.
+TENURE_BANDS = ((None, 1.0, "<1"), (1.0, 3.0, "1-3"), (3.0, 6.0, "3-6"), (6.0, 12.0, "6-12"), (12.0, None, "12+"))
+
+
+def tenure_band(months: F.Column) -> F.Column:
+    """The tenure band label of a service-months value (negative tenure falls in '<1')."""
+    band = F.lit(None).cast("string")
+    for low, high, label in reversed(TENURE_BANDS):
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (months >= low)
+        if high is not None:
+            cond = cond & (months < high)
+        band = F.when(cond, F.lit(label)).otherwise(band)
+    return band
+
+
+def tenure_churn(snapshot: DataFrame) -> DataFrame:
+    """Labelled users, churned users and churn rate per tenure band and auto-renew flag."""
+    labelled = snapshot.where(F.col("is_churn").isNotNull())
+    return labelled.groupBy(
+        tenure_band(F.col("service_months")).alias("tenure_band"),
+        (F.col("latest_is_auto_renew") > 0).alias("auto_renew"),
+    ).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("is_churn") == 1).alias("churned"),
+    ).withColumn("churn_rate", F.col("churned") / F.col("users"))

@@ -142,3 +142,11 @@ def weekly_listening_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnlens.plans.inputs import raw_tables
 
     return weekly_listening(raw_tables(spark, data_dir)["user_logs"])
+
+
+def tenure_churn_job(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
+    """Churn rate per tenure band and auto-renew flag of labelled snapshot users."""
+    from churnlens.operators.cohorts import tenure_churn
+
+    snap, _ = stored_snapshot(spark, data_dir, reference_date)
+    return tenure_churn(snap)
