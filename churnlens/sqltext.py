@@ -102,3 +102,12 @@ def point_in_time_snapshot_sql(reference_date) -> str:
     logs = ("(SELECT * FROM user_logs WHERE CASE WHEN regexp_full_match(\"date\", '[0-9]{8}') "
             f"THEN try_strptime(\"date\", '%Y%m%d')::DATE END <= {r}) user_logs")
     return feature_snapshot_sql(reference_date, payment_view=tx, log_view=logs)
+
+
+def snapshot_backfill_sql(dates) -> str:
+    """Reference SQL of the backfill: the union of point-in-time snapshots, one per date."""
+    from churnlens.plans.log_jobs import BACKFILL_COLUMNS
+
+    cols = ", ".join(BACKFILL_COLUMNS)
+    parts = [f"SELECT {cols} FROM ({_strip_comments(point_in_time_snapshot_sql(d))})" for d in dates]
+    return "\nUNION ALL\n".join(parts)
