@@ -7,12 +7,18 @@ scores with the trained model, as the published report does.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import metrics, report
+from churnlens.operators import metrics, model as churn_model, report
+from churnlens.operators.approx import daily_listeners, segment_users
+from churnlens.operators.cohorts import churn_rate_by_segment, tenure_churn, weekly_listening
+from churnlens.operators.report_document import risk_report
 from churnlens.operators.split import stratified_split
-from churnlens.plans.inputs import stored_snapshot
+from churnlens.plans.inputs import raw_tables, stored_snapshot
+from churnlens.plans.model_jobs import trained_model
 from churnlens.sources.storage import write_counted
 from churnlens.workspace import new_run_path
 
@@ -89,17 +95,11 @@ def stratified_split_job(spark: SparkSession, data_dir: str, reference_date=None
 
 def approx_daily_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listening users per day (within 5%)."""
-    from churnlens.operators.approx import daily_listeners
-    from churnlens.plans.inputs import raw_tables
-
     return daily_listeners(raw_tables(spark, data_dir)["user_logs"])
 
 
 def approx_segment_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per city, gender and payment-method value (within 5%)."""
-    from churnlens.operators.approx import segment_users
-    from churnlens.plans.inputs import raw_tables
-
     t = raw_tables(spark, data_dir)
     return segment_users(t["members"], t["payment_txns"])
 
@@ -107,16 +107,11 @@ def approx_segment_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_report_job(spark: SparkSession, data_dir: str, reference_date=None, num_trees: int = 250,
                     generated_at=None) -> DataFrame:
     """The whole risk report as one JSON document, scored by the saved model."""
-    import datetime as dt
-
-    from churnlens.operators import model as churn_model
-    from churnlens.operators.report_document import risk_report
-    from churnlens.plans.model_jobs import trained_model
-
     snap, _ = stored_snapshot(spark, data_dir, reference_date)
     uri = trained_model(spark, data_dir, reference_date, num_trees).uri
     model, _ = churn_model.load_model(spark, uri)
-    scores = churn_model.score(model, snap, keep=snap.columns).drop("risk_band", "churn_prediction")
+    scores = churn_model.score(model, churn_model.scoring_frame(snap), keep=snap.columns).drop(
+        "risk_band", "churn_prediction")
     # Each section reads the scored snapshot; keep it for the job's few passes.
     scored = scores.persist()
     try:
@@ -130,23 +125,16 @@ def risk_report_job(spark: SparkSession, data_dir: str, reference_date=None, num
 
 def churn_rate_by_segment_job(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
     """Churn rate per gender, city and dominant payment method of labelled snapshot users."""
-    from churnlens.operators.cohorts import churn_rate_by_segment
-
     snap, _ = stored_snapshot(spark, data_dir, reference_date)
     return churn_rate_by_segment(snap)
 
 
 def weekly_listening_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly active listeners, plays and listening hours."""
-    from churnlens.operators.cohorts import weekly_listening
-    from churnlens.plans.inputs import raw_tables
-
     return weekly_listening(raw_tables(spark, data_dir)["user_logs"])
 
 
 def tenure_churn_job(spark: SparkSession, data_dir: str, reference_date=None) -> DataFrame:
     """Churn rate per tenure band and auto-renew flag of labelled snapshot users."""
-    from churnlens.operators.cohorts import tenure_churn
-
     snap, _ = stored_snapshot(spark, data_dir, reference_date)
     return tenure_churn(snap)
