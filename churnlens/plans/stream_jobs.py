@@ -99,8 +99,8 @@ def stream_online_refresh_job(spark: SparkSession, data_dir: str, reference_date
     """Online records refreshed for the users whose listening logs arrive, batch by batch."""
     r = _reference_date(spark, data_dir, reference_date)
     root = new_run_path(spark, "stream_online_refresh")
-    store_root, ck = f"{root}/store", f"{root}/checkpoint"
+    store_root, ck, state = f"{root}/store", f"{root}/checkpoint", f"{root}/state"
     arrivals = read_stream(spark, table_path(data_dir, "user_logs"), RAW_SCHEMAS["user_logs"])
-    run_to_end(refresh.start_online_refresh(spark, arrivals, raw_tables(spark, data_dir), r, store_root, ck,
-                                            prefix))
+    run_to_end(refresh.start_online_refresh(spark, arrivals, raw_tables(spark, data_dir), r, state, store_root,
+                                            ck, prefix))
     return read_current(spark, store_root, STORE_SCHEMA)

@@ -1,57 +1,83 @@
-"""Refreshing online feature records for users whose logs or payments just arrived."""
+"""Refreshing online feature records for users whose listening logs just arrived.
+
+Per run, the static part of each user's snapshot row (label, profile and
+payment features) is stored once. Per micro-batch, the batch's logs are
+reduced to per-user partial aggregates written under the batch id; then, for
+the users in the batch only, all their partials are merged into the ten
+listening features, joined to the static part, filled, encoded and upserted
+into the store. A batch never rescans the raw feeds, and a replayed batch
+rewrites the same partials and the same records.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.operators.features import (
+    date_literal,
+    finish_log_features,
+    log_partials,
+    member_features,
+    merge_log_partials,
+    transaction_features,
+)
+from churnlens.operators.keys import key_set
 from churnlens.operators.online import DEFAULT_PREFIX, STORE_SCHEMA, encode_records, upsert
-from churnlens.operators.snapshot import build_snapshot
-from churnlens.sources.storage import publish_version, read_current
+from churnlens.operators.snapshot import fill_snapshot
+from churnlens.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from churnlens.sources.storage import publish_version, read_current, write_counted
+from churnlens.streaming.common import read_partials
+from churnlens.streaming.logs import LOG_PARTIAL_SCHEMA
+
 
-# Above this many users in one micro-batch, the affected set is joined by shuffle.
-BROADCAST_USERS = 1_000_000
+def store_static_features(tables: dict[str, DataFrame], reference_date, path: str) -> None:
+    """Labelled users with profile and payment features (everything but the logs), stored once."""
+    r = date_literal(reference_date)
+    static = (tables["churn_labels"].select("msno", "is_churn")
+              .join(member_features(tables["members"]), "msno", "left")
+              .join(transaction_features(tables["payment_txns"], r), "msno", "left"))
+    write_counted(static, path)
 
 
-def refresh_users(spark: SparkSession, affected: DataFrame, tables: dict[str, DataFrame], reference_date,
-                  store_root: str, prefix: str = DEFAULT_PREFIX) -> int:
-    """Recompute the snapshot rows of ``affected`` users only and upsert their records.
+def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, reference_date, static_path: str,
+                  partials_root: str, store_root: str, prefix: str = DEFAULT_PREFIX) -> bool:
+    """Write the batch's log partials, then recompute and upsert the records of its users.
 
-    Every input is first semi-joined to the affected users, so the work is
-    proportional to their history, not to the whole population.
+    Returns whether any record was refreshed.
     """
-    users = affected.select("msno").where(F.col("msno").isNotNull()).distinct()
-    n = users.count()
-    if n == 0:
-        return 0
-    keys = F.broadcast(users) if n <= BROADCAST_USERS else users
-    only = {name: df.join(keys, "msno", "left_semi") for name, df in tables.items()}
-    snap, _ = build_snapshot(only["churn_labels"], only["members"], only["payment_txns"],
-                             only["user_logs"], reference_date)
-    records = encode_records(snap, prefix)
+    partials_root = partials_root.rstrip("/")
+    log_partials(batch, reference_date).write.mode("overwrite") \
+        .parquet(f"{partials_root}/batch_id={batch_id}")
+    users, small = key_set(batch, "msno")
+    if users.limit(1).count() == 0:
+        return False
+    mine = read_partials(spark, partials_root, LOG_PARTIAL_SCHEMA).drop("batch_id") \
+        .join(users, "msno", "left_semi")
+    logs = finish_log_features(merge_log_partials(mine), reference_date)
+    static = spark.read.parquet(static_path).join(users, "msno", "left_semi")
+    r = date_literal(reference_date)
+    rows = static.join(F.broadcast(logs) if small else logs, "msno", "left").select(
+        "msno", F.col("is_churn").cast("tinyint").alias("is_churn"), r.alias("snapshot_date"),
+        *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    records = encode_records(fill_snapshot(rows), prefix)
     store = read_current(spark, store_root, STORE_SCHEMA)
     publish_version(spark, upsert(store, records), store_root)
-    return records.count()
+    return True
 
 
-def refresh_sink(spark: SparkSession, tables: dict[str, DataFrame], reference_date, store_root: str,
-                 prefix: str = DEFAULT_PREFIX):
-    """A ``foreachBatch`` function refreshing the users seen in each micro-batch.
+def start_online_refresh(spark: SparkSession, arrivals: DataFrame, tables: dict[str, DataFrame], reference_date,
+                         state_root: str, store_root: str, checkpoint: str, prefix: str = DEFAULT_PREFIX,
+                         available_now: bool = True):
+    """Start refreshing store records as log rows arrive (static features are stored first)."""
+    state_root = state_root.rstrip("/")
+    static_path = f"{state_root}/static"
+    store_static_features(tables, reference_date, static_path)
 
-    Replaying a batch recomputes the same users from the same tables, so a
-    restart leaves the store as one uninterrupted run would.
-    """
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        refresh_users(spark, batch, tables, reference_date, store_root, prefix)
+        refresh_batch(spark, batch, batch_id, reference_date, static_path, f"{state_root}/log_partials",
+                      store_root, prefix)
 
-    return refresh
-
-
-def start_online_refresh(spark: SparkSession, arrivals: DataFrame, tables: dict[str, DataFrame], reference_date,
-                         store_root: str, checkpoint: str, prefix: str = DEFAULT_PREFIX,
-                         available_now: bool = True):
-    writer = arrivals.select("msno").writeStream \
-        .foreachBatch(refresh_sink(spark, tables, reference_date, store_root, prefix)) \
-        .option("checkpointLocation", checkpoint)
+    writer = arrivals.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

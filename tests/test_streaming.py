@@ -105,3 +105,28 @@ def test_feedback_join_matches_batch_link(spark, sf001, tmp_path):
     run_to_end(predictions.start_feedback_join(spark, os.path.join(sf001, "label_feedback.parquet"), plog, out, ck))
     batch = predictions.join_feedback(spark.read.parquet(os.path.join(sf001, "label_feedback.parquet")), plog)
     assert_same_rows(predictions.joined_feedback(spark, out), batch.toPandas())
+
+
+def test_online_refresh_matches_full_publish(spark, sf001, chunks, tmp_path):
+    from churnlens.operators.online import encode_records, decode_records
+    from churnlens.operators.snapshot import build_snapshot
+    from churnlens.plans.inputs import raw_tables
+    from churnlens.sources.raw import read_stream
+    from churnlens.sources.storage import read_current
+    from churnlens.operators.online import STORE_SCHEMA
+    from churnlens.schemas import RAW_SCHEMAS
+    from churnlens.streaming import refresh
+
+    source = tmp_path / "in"
+    tables = raw_tables(spark, sf001)
+    store_root, state, ck = str(tmp_path / "store"), str(tmp_path / "state"), str(tmp_path / "ck")
+    for upto in (2, 4):
+        _feed(chunks, source, upto)
+        arrivals = read_stream(spark, str(source), RAW_SCHEMAS["user_logs"], max_files_per_trigger=1)
+        run_to_end(refresh.start_online_refresh(spark, arrivals, tables, R, state, store_root, ck, "p:"))
+    got = decode_records(read_current(spark, store_root, STORE_SCHEMA), "p:")
+    snap, _ = build_snapshot(tables["churn_labels"], tables["members"], tables["payment_txns"],
+                             tables["user_logs"], R)
+    listeners = tables["user_logs"].select("msno").where("msno is not null").distinct()
+    expected = decode_records(encode_records(snap.join(listeners, "msno", "left_semi"), "p:"), "p:")
+    assert_same_rows(got, expected.toPandas())
