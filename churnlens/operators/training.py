@@ -86,10 +86,33 @@ def train_churn_model(spark: SparkSession, snapshot: DataFrame, model_path: str,
         "test_auc": test_auc,
         "test_logloss": test_loss,
     }
+    record_run(spark, uri, params, result)
     log.info("trained churn model %s with %s: %s", uri, params, result)
     return TrainedModel(model, uri, split, result, params)
 
 
+RUN_RECORD_SCHEMA = ("model_uri string, params string, train_rows bigint, valid_rows bigint, test_rows bigint, "
+                     "feature_count int, valid_auc double, valid_logloss double, test_auc double, "
+                     "test_logloss double, recorded_at timestamp")
+
+
+def record_run(spark: SparkSession, uri: str, params: dict, result: dict) -> None:
+    """Keep the run's parameters, split sizes and metrics beside the saved model."""
+    import datetime as dt
+    import json
+
+    row = (uri, json.dumps(params, sort_keys=True), *[result[k] for k in (
+        "train_rows", "valid_rows", "test_rows", "feature_count", "valid_auc", "valid_logloss",
+        "test_auc", "test_logloss")], dt.datetime.now(dt.timezone.utc))
+    spark.createDataFrame([row], RUN_RECORD_SCHEMA).coalesce(1).write.mode("overwrite") \
+        .parquet(f"{uri}/run_record")
+
+
+def read_run_record(spark: SparkSession, uri: str) -> DataFrame:
+    """The parameters, split sizes and metrics recorded when the model at ``uri`` was trained."""
+    return spark.read.parquet(f"{uri}/run_record")
+
+
 TRAINING_SCHEMA = ("train_rows bigint, valid_rows bigint, test_rows bigint, feature_count int, "
                    "valid_auc double, valid_logloss double, test_auc double, test_logloss double")
 

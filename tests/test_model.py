@@ -41,6 +41,15 @@ def test_held_out_loss_beats_constant_rate(trained):
     assert m["test_logloss"] < baseline
 
 
+def test_run_is_recorded_beside_the_model(spark, trained):
+    import json
+
+    row = training.read_run_record(spark, trained.uri).first()
+    assert json.loads(row["params"])["maxIter"] == 250
+    assert row["test_rows"] == trained.metrics["test_rows"]
+    assert row["valid_auc"] == pytest.approx(trained.metrics["valid_auc"])
+
+
 def test_validation_curve_ends_at_valid_loss(trained):
     curve = training.validation_curve(trained)
     assert len(curve) == 250 and all(v > 0 for _, v in curve)
