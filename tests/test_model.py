@@ -120,3 +120,24 @@ def test_acceptance_on_the_larger_sample(trained_larger):
     assert m["test_logloss"] < baseline
     curve = training.validation_curve(trained_larger)
     assert curve[-1][1] < curve[0][1]
+
+
+def test_risk_report_sections_agree(spark, sf001, trained):
+    import json
+
+    from churnlens.plans import report_jobs
+
+    doc = json.loads(report_jobs.risk_report_job(spark, sf001, R).first()["report_json"])
+    snap, _ = stored_snapshot(spark, sf001, R)
+    total = snap.count()
+    assert doc["kpis"]["total_users"] == total
+    assert [b["risk_band"] for b in doc["risk_overview"]] == ["high", "medium", "low"]
+    assert sum(b["count"] for b in doc["risk_overview"]) == total
+    assert [f["flag"] for f in sorted(doc["behavior_flags"], key=lambda f: f["flag"])] == \
+        ["had_cancel", "inactive_30d", "strong_drop"]
+    probs = [w["churn_probability"] for w in doc["watchlist"]]
+    assert len(probs) == 15 and probs == sorted(probs, reverse=True)
+    for segment, k in (("gender", 4), ("city", 8), ("payment_method", 8)):
+        rows = [s for s in doc["segments"] if s["segment"] == segment]
+        assert 0 < len(rows) <= k
+        assert abs(sum(s["pct"] for s in rows) - 100.0) < 0.05
