@@ -72,11 +72,24 @@ def point_in_time_inputs(payment_txns: DataFrame, user_logs: DataFrame, referenc
     Expiry dates after the reference date are kept as they are.
     """
     r = date_literal(reference_date)
-    tx = payment_txns.where(parse_yyyymmdd("transaction_date") <= r)
-    logs = user_logs.where(parse_yyyymmdd("date") <= r)
+    tx = payment_txns.where(_on_or_before("transaction_date", reference_date, r))
+    logs = user_logs.where(_on_or_before("date", reference_date, r))
     return tx, logs
 
 
+def _on_or_before(col: str, reference_date, r):
+    """Parsed date on or before ``r``, plus a text bound the Parquet reader can push down.
+
+    For exactly eight digits, text order is date order, so the text bound never
+    drops a valid row; the parsed comparison stays exact for everything else.
+    """
+    parsed = parse_yyyymmdd(col) <= r
+    if isinstance(reference_date, (dt.date, str)):
+        day = reference_date if isinstance(reference_date, dt.date) else dt.date.fromisoformat(reference_date)
+        return (F.col(col) <= F.lit(day.strftime("%Y%m%d"))) & parsed
+    return parsed
+
+
 def build_point_in_time_snapshot(labels: DataFrame, members: DataFrame, payment_txns: DataFrame,
                                  user_logs: DataFrame, reference_date) -> DataFrame:
     """The snapshot at a date using only payments and logs known by that date."""

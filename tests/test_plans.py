@@ -67,3 +67,12 @@ def test_lookup_does_not_shuffle_the_store(spark, sf001):
     plan = plan_text(online.lookup(requests, store, "p:"))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_point_in_time_bound_reaches_the_scan(spark, sf001):
+    from churnlens.operators.snapshot import point_in_time_inputs
+
+    t = raw_tables(spark, sf001)
+    _, logs = point_in_time_inputs(t["payment_txns"], t["user_logs"], R)
+    scan = [line for line in plan_text(logs).splitlines() if "user_logs.parquet" in line][0]
+    assert "LessThanOrEqual(date,20250531)" in scan
