@@ -120,14 +120,42 @@ def finish_log_features(partials: DataFrame, reference_date, keys=("msno",)) ->
     )
 
 
+def window_pruned_logs(user_logs: DataFrame, reference_date) -> DataFrame:
+    """The log rows the ten features need, read so that the scan scales with the window.
+
+    Counters matter only inside the 30-day window, while every row still
+    counts for the latest listening date. The result is the union of every
+    row's ``msno`` and ``date`` (counters NULL) and the window's rows with
+    their counters, selected by a text range on the raw ``YYYYMMDD`` column
+    that the Parquet reader pushes down. Sums see each window row once; the
+    latest date and the distinct-day bitmask are unaffected by the repeats.
+    """
+    if isinstance(reference_date, dt.datetime):
+        reference_date = reference_date.date()
+    if isinstance(reference_date, str):
+        reference_date = dt.date.fromisoformat(reference_date)
+    if not isinstance(reference_date, dt.date) or dict(user_logs.dtypes).get("date") != "string":
+        return user_logs
+    hi = reference_date.strftime("%Y%m%d")
+    lo = (reference_date - dt.timedelta(days=WINDOW_30D - 1)).strftime("%Y%m%d")
+    types = dict(user_logs.dtypes)
+    dates_only = user_logs.select(
+        "msno", "date", *[F.lit(None).cast(types[c]).alias(c) for c in user_logs.columns
+                          if c not in ("msno", "date")])
+    window = user_logs.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(hi)))
+    return dates_only.unionByName(window)
+
+
 def log_features(user_logs: DataFrame, reference_date) -> DataFrame:
     """The ten listening features per user at ``reference_date``.
 
     ``user_logs`` may carry the date as YYYYMMDD text or as a DATE. One hash
-    aggregation per user; partial aggregation runs before the shuffle, so a
-    hot account (a shared device) collapses map-side.
+    aggregation per user over :func:`window_pruned_logs`; partial aggregation
+    runs before the shuffle, so a hot account (a shared device) collapses
+    map-side.
     """
-    return finish_log_features(log_partials(user_logs, reference_date), reference_date)
+    logs = window_pruned_logs(user_logs, reference_date)
+    return finish_log_features(log_partials(logs, reference_date), reference_date)
 
 
 def transaction_features(payment_txns: DataFrame, reference_date) -> DataFrame:

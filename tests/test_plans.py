@@ -76,3 +76,13 @@ def test_point_in_time_bound_reaches_the_scan(spark, sf001):
     _, logs = point_in_time_inputs(t["payment_txns"], t["user_logs"], R)
     scan = [line for line in plan_text(logs).splitlines() if "user_logs.parquet" in line][0]
     assert "LessThanOrEqual(date,20250531)" in scan
+
+
+def test_log_counters_are_read_only_for_the_window(spark, sf001):
+    plan = plan_text(log_features(raw_tables(spark, sf001)["user_logs"], R))
+    scans = [line for line in plan.splitlines() if "user_logs.parquet" in line]
+    assert len(scans) == 2
+    narrow = [s for s in scans if "num_100" not in s]
+    windowed = [s for s in scans if "num_100" in s]
+    assert narrow and windowed
+    assert "GreaterThanOrEqual(date,20250502)" in windowed[0] and "LessThanOrEqual(date,20250531)" in windowed[0]
