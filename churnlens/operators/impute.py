@@ -29,39 +29,58 @@ def long_form(df: DataFrame, cols, value_type: str) -> DataFrame:
 
 def median_table(df: DataFrame, cols, accuracy: int = BAND_ACCURACY) -> DataFrame:
     """Exact medians per column: ``(feature, median)``, the mean of the two middle values
-    for an even count and NULL for a column without values. Repeated rows count each time."""
+    for an even count and NULL for a column without values. Repeated rows count each time.
+
+    Two passes over the data: approximate quantiles bracket the middle ranks
+    in a narrow value band, then only the distinct values inside each band
+    are counted and ordered. The per-column statistics (one row per column)
+    come back to the driver between the passes.
+    """
     cols = list(cols)
+    spark = df.sparkSession
     long = long_form(df, cols, "double")
     eps = 2.0 / accuracy
-    stats = long.groupBy("feature").agg(
+    stats_rows = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("q"),
-    ).select("feature", "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
-    # One row per column: a bounded broadcast.
-    tagged = long.join(F.broadcast(stats), "feature")
-    below = tagged.groupBy("feature").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    band = (tagged.where(F.col("value").between(F.col("lo"), F.col("hi")))
-            .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt")))
-    running = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    band = band.withColumn("before", F.coalesce(F.sum("cnt").over(running), F.lit(0)))
-    b = band.join(below, "feature").join(F.broadcast(stats.select("feature", "n")), "feature")
-    start = F.col("below") + F.col("before")
-    end = start + F.col("cnt") - 1
-    m1 = F.floor((F.col("n") - 1) / 2)
-    m2 = F.floor(F.col("n") / 2)
-    picked = b.groupBy("feature").agg(
-        F.max(F.when((start <= m1) & (m1 <= end), F.col("value"))).alias("v1"),
-        F.max(F.when((start <= m2) & (m2 <= end), F.col("value"))).alias("v2"),
-    )
-    exact = picked.where(F.col("v1").isNotNull() & F.col("v2").isNotNull()).select(
-        "feature", ((F.col("v1") + F.col("v2")) / 2.0).alias("median"))
-    # A band that missed the middle (not expected) falls back to the exact percentile.
-    missed = stats.select("feature").join(exact, "feature", "left_anti")
-    fallback = long.join(missed, "feature", "left_semi").groupBy("feature").agg(
-        F.median("value").alias("median"))
-    found = exact.unionByName(fallback)
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
-    return names.join(found, "feature", "left")
+    ).collect()
+    stats = {r["feature"]: (int(r["n"]), float(r["q"][0]), float(r["q"][1])) for r in stats_rows}
+    medians: dict[str, float | None] = {c: None for c in cols}
+    if stats:
+        bounds = spark.createDataFrame([(f, n, lo, hi) for f, (n, lo, hi) in stats.items()],
+                                       "feature string, n long, lo double, hi double")
+        # One row per column: a bounded broadcast.
+        tagged = long.join(F.broadcast(bounds), "feature")
+        # One pass: values below and above the band collapse into one counter
+        # each, so the output is the band's distinct values plus two rows.
+        side = F.when(F.col("value") < F.col("lo"), F.lit(-1)).when(F.col("value") > F.col("hi"), F.lit(1)) \
+            .otherwise(F.lit(0))
+        counted = tagged.withColumn("side", side).groupBy(
+            "feature", "side", F.when(F.col("side") == 0, F.col("value")).alias("value")
+        ).agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
+        below = counted.where(F.col("side") == -1).select("feature", F.col("cnt").alias("below"))
+        band = counted.where(F.col("side") == 0).drop("side")
+        running = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+        band = band.withColumn("before", F.coalesce(F.sum("cnt").over(running), F.lit(0)))
+        b = band.join(below, "feature", "left").join(F.broadcast(bounds.select("feature", "n")), "feature")
+        start = F.coalesce(F.col("below"), F.lit(0)) + F.col("before")
+        end = start + F.col("cnt") - 1
+        m1 = F.floor((F.col("n") - 1) / 2)
+        m2 = F.floor(F.col("n") / 2)
+        picked = b.groupBy("feature").agg(
+            F.max(F.when((start <= m1) & (m1 <= end), F.col("value"))).alias("v1"),
+            F.max(F.when((start <= m2) & (m2 <= end), F.col("value"))).alias("v2"),
+        ).collect()
+        for r in picked:
+            if r["v1"] is not None and r["v2"] is not None:
+                medians[r["feature"]] = (r["v1"] + r["v2"]) / 2.0
+        # A band that missed the middle (not expected) falls back to the exact percentile.
+        missed = [f for f in stats if medians[f] is None]
+        if missed:
+            for r in long.where(F.col("feature").isin(*missed)).groupBy("feature").agg(
+                    F.median("value").alias("median")).collect():
+                medians[r["feature"]] = r["median"]
+    return spark.createDataFrame([(c, medians[c]) for c in cols], "feature string, median double")
 
 
 def mode_table(df: DataFrame, cols) -> DataFrame:
