@@ -122,6 +122,30 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, str]:
     return model, schema
 
 
+_loaded: dict[tuple, tuple[PipelineModel, str]] = {}
+
+
+def _saved_at(spark: SparkSession, path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/pipeline/metadata")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime()) if fs.exists(hpath) else None
+
+
+def load_model_once(spark: SparkSession, path: str) -> tuple[PipelineModel, str]:
+    """Like :func:`load_model`, but each saved version is read once per process.
+
+    The cache key includes the save time, so saving again to the same path
+    is picked up on the next call.
+    """
+    key = (path, _saved_at(spark, path))
+    hit = _loaded.get(key)
+    if hit is None:
+        hit = load_model(spark, path)
+        _loaded[key] = hit
+    return hit
+
+
 def check_input(rows: DataFrame, schema_json: str) -> None:
     """Fail when ``rows`` lack a model input column recorded at save time."""
     expected = {f["name"] for f in json.loads(schema_json)["fields"]} & set(MODEL_FEATURES)

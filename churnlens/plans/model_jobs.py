@@ -135,7 +135,7 @@ def gbt_validation_curve_job(spark: SparkSession, data_dir: str, reference_date=
 def batch_score_job(spark: SparkSession, data_dir: str, reference_date=None, num_trees: int = 250) -> DataFrame:
     """Every snapshot row scored by the saved model, with band and decision."""
     trained = trained_model(spark, data_dir, reference_date, num_trees)
-    model, schema = churn_model.load_model(spark, trained.uri)
+    model, schema = churn_model.load_model_once(spark, trained.uri)
     snap, _ = stored_snapshot(spark, data_dir, reference_date)
     churn_model.check_input(snap, schema)
     return churn_model.score(model, churn_model.scoring_frame(snap))

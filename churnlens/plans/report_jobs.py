@@ -109,7 +109,7 @@ def risk_report_job(spark: SparkSession, data_dir: str, reference_date=None, num
     """The whole risk report as one JSON document, scored by the saved model."""
     snap, _ = stored_snapshot(spark, data_dir, reference_date)
     uri = trained_model(spark, data_dir, reference_date, num_trees).uri
-    model, _ = churn_model.load_model(spark, uri)
+    model, _ = churn_model.load_model_once(spark, uri)
     scores = churn_model.score(model, churn_model.scoring_frame(snap), keep=snap.columns).drop(
         "risk_band", "churn_prediction")
     # Each section reads the scored snapshot; keep it for the job's few passes.

@@ -68,6 +68,6 @@ def predict_requests_job(spark: SparkSession, data_dir: str, reference_date=None
     """Every scoring request scored from stored features with the saved model."""
     store = _fresh_store(spark, data_dir, reference_date, prefix)
     uri = trained_model(spark, data_dir, reference_date, num_trees).uri
-    model, _ = churn_model.load_model(spark, uri)
+    model, _ = churn_model.load_model_once(spark, uri)
     requests = service_table(spark, data_dir, "score_requests")
     return serving.predict_requests(requests, store, model, uri, prefix)

@@ -87,7 +87,7 @@ def stream_score_requests_job(spark: SparkSession, data_dir: str, reference_date
     """Scoring requests scored as they arrive from stored features and the saved model."""
     store = _fresh_store(spark, data_dir, reference_date, prefix)
     uri = trained_model(spark, data_dir, reference_date, num_trees).uri
-    model, _ = churn_model.load_model(spark, uri)
+    model, _ = churn_model.load_model_once(spark, uri)
     out, ck = _paths(spark, "stream_score_requests")
     run_to_end(predictions.start_score_requests(
         spark, table_path(data_dir, "score_requests"), store, model, uri, prefix, out, ck))
