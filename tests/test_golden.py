@@ -175,3 +175,12 @@ def test_decode_defaults_and_failure(spark):
     bad = spark.createDataFrame([("p:u2", {"age": "old"})], "key string, fields map<string,string>")
     with pytest.raises(Exception, match="non-numeric age"):
         decode_records(bad, "p:").collect()
+
+
+def test_tenure_band_edges(spark):
+    from churnlens.operators.cohorts import tenure_band
+
+    months = [-0.5, 0.0, 0.99, 1.0, 2.99, 3.0, 6.0, 11.99, 12.0, 40.0]
+    df = spark.createDataFrame([(m,) for m in months], "m double")
+    got = [r["b"] for r in df.select(tenure_band(F.col("m")).alias("b")).collect()]
+    assert got == ["<1", "<1", "<1", "1-3", "1-3", "3-6", "6-12", "6-12", "12+", "12+"]
