@@ -184,3 +184,26 @@ def test_tenure_band_edges(spark):
     df = spark.createDataFrame([(m,) for m in months], "m double")
     got = [r["b"] for r in df.select(tenure_band(F.col("m")).alias("b")).collect()]
     assert got == ["<1", "<1", "<1", "1-3", "1-3", "3-6", "6-12", "6-12", "12+", "12+"]
+
+
+def test_parse_matches_calendar_rules(spark):
+    import random
+
+    rng = random.Random(7)
+    values = []
+    for _ in range(3000):
+        y, m, d = rng.randint(1900, 2100), rng.randint(0, 13), rng.randint(0, 32)
+        values.append(f"{y:04d}{m:02d}{d:02d}")
+    values += ["2024022a", "+2024021", "202402 9", "１２３４５６７８"]
+
+    def expected(v):
+        if len(v) != 8 or not all("0" <= ch <= "9" for ch in v):
+            return None
+        try:
+            return dt.datetime.strptime(v, "%Y%m%d").date()
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = {r["t"]: r["d"] for r in df.select("t", parse_yyyymmdd("t").alias("d")).collect()}
+    assert all(got[v] == expected(v) for v in values)
