@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours to its smallest one, the second does the same for the smaller
     neighbours. Both keep components together and flatten them into stars, in a
     number of turns that grows with the logarithm of their size. Minima are taken
-    before the shuffle, and no node's neighbours are gathered in one place.
+    before the shuffle and stored before the join, so that adaptive execution can split
+    the neighbours of a node that has very many.
     """
     edges = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .where("a > b").distinct().checkpoint())
@@ -34,12 +36,26 @@ def _state(edges: DataFrame) -> tuple:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
+    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low")).checkpoint()
     return (both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("a").agg(F.min("b").alias("low"))
+    smallest = edges.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
     return (edges.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
             .unionByName(smallest.select("a", F.col("low").alias("b"))).distinct())
+
+
+class LocalGroups:
+    """Groups of ids within one task, each named by its smallest id."""
+
+    def __init__(self, ids: np.ndarray):
+        self.ids = ids
+        self.group = ids.copy()
+
+    def join(self, positions: np.ndarray) -> None:
+        """Put the ids at these positions into one group."""
+        touched = np.unique(self.group[positions])
+        if len(touched) > 1:
+            self.group[np.isin(self.group, touched[1:])] = touched[0]

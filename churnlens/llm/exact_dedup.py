@@ -26,17 +26,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     document with the longest original text stays, then the one with the smallest
     id; a null id comes last. Rows that share an id stay or go together.
 
-    Documents are grouped by hash over narrow rows. Texts travel only to compare
-    bytes behind hashes that occur more than once: a grouping by hash and text
-    finds hashes with several texts, after equal texts have merged within each task.
+    Bytes are compared by a grouping on hash and text together, in which equal texts
+    merge within each task before they travel; a hash that is left with several texts
+    has collided. All else works on narrow rows. The groups are stored before the join,
+    so that adaptive execution can split a group that holds much of the table.
     """
     bare = F.translate("text", BLANKS, "")
     source = id_and_text(docs, id_col, text_col)
     hashed = source.select("doc_id", hash_text(bare).alias("hash"), F.sha2(bare.cast("binary"), 256).alias("text_sha256"),
                            F.char_length("text").alias("n_chars")).checkpoint()
-    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    variants = (source.select(hash_text(bare).alias("hash"), bare.alias("bare"))
-                .join(repeated, "hash", "left_semi").groupBy("hash", "bare").count())
+    variants = source.select(hash_text(bare).alias("hash"), bare.alias("bare")).groupBy("hash", "bare").count()
     collided = variants.groupBy("hash").count().where("count > 1").select("hash").checkpoint()
     key = ["hash"]
     if not collided.isEmpty():
@@ -44,7 +43,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         hashed = _with_colliding_texts(source.withColumn("bare", bare), collided, hash_text)
     first = F.min(F.struct((-F.col("n_chars")).alias("longest"), F.col("doc_id").isNull().alias("no_id"), "doc_id"))
     groups = (hashed.groupBy(*key).agg(F.count("*").alias("group_size"), first.alias("first"))
-              .select(*key, "group_size", F.col("first.doc_id").alias("keep_id")))
+              .select(*key, "group_size", F.col("first.doc_id").alias("keep_id")).checkpoint())
     return (hashed.join(groups, key)
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256"))

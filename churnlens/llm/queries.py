@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import exact_dedup, feistel_shards, length_buckets, sentencepiece_codec, simhash_dedup, token_files
+from churnlens.llm import (
+    embedding_dedup,
+    exact_dedup,
+    feistel_shards,
+    language_profiles,
+    length_buckets,
+    sanitising,
+    sentencepiece_codec,
+    simhash_dedup,
+    token_files,
+    toxicity,
+)
+from churnlens.llm.columns import fold_is
 from churnlens.workspace import new_run_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -73,3 +85,37 @@ def token_file_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, data_dir, "documents"), path,
                                   tokenizer_file(BYTE_TOKENIZER).decode(), end_id=2)
     return token_files.read_documents(spark, path)
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the documents outside a held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold_is("doc_id", 3, 1)
+    profiles = language_profiles.learn_profiles(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_profiles.language_of("text", profiles).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learnt from labels outside a held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold_is("doc_id", 5, 0)
+    model = toxicity.learn_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or terms that reveal it."""
+    found = sanitising.find_personal_data(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] < len(sanitising.KINDS))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind.name}")
+              for i, kind in enumerate(sanitising.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(sanitising.described(base).cast("binary"), 256).alias("base_sha256"),
+                        sanitising.described(F.col("spans")).alias("spans"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.93 or more, and their groups."""
+    return embedding_dedup.near_vectors(read_table(spark, data_dir, "embeddings"), 0.93)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.bk_tree import BkTree
 from churnlens.llm.columns import id_and_text
-from churnlens.llm.components import connected_components
+from churnlens.llm.components import LocalGroups, connected_components
 
 HASH_SEED = 42
 #: Shingles whose bits are counted at once.
@@ -143,13 +143,11 @@ def _star(low, high, asks, fingerprints, ids, max_distance: int) -> tuple[np.nda
     across = low[0] != high[0]
     held = np.flatnonzero(~asks) if across else np.arange(len(ids))
     asking = np.flatnonzero(asks) if across else held
-    group = ids.copy()
+    groups = LocalGroups(ids)
     for node, near in BkTree(prints[held]).within(prints[asking], max_distance):
-        touched = np.unique(group[np.append(asking[near], held[node])])
-        if len(touched) > 1:
-            group[np.isin(group, touched[1:])] = touched[0]
-    moved = group != ids
-    return ids[moved], group[moved]
+        groups.join(np.append(asking[near], held[node]))
+    moved = groups.group != ids
+    return ids[moved], groups.group[moved]
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3,
