@@ -28,6 +28,8 @@ from churnlens.llm.letters import lower_letters
 ORDER = 5
 DISCOUNT = 0.75
 FEATURES = 3
+#: Text analysed at once: each letter of a distinct word takes about a hundred bytes meanwhile.
+SLICE_BYTES = 4 << 20
 #: Penalty on the squared weights of the logistic curve, so that separable examples give finite ones.
 RIDGE = 1.0
 
@@ -201,7 +203,7 @@ def learn_model(docs: DataFrame, labels: DataFrame, examples: int = 5000, max_gr
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each class of documents in a slice has each n-gram."""
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, limit=SLICE_BYTES):
             labels = part.column("toxic").to_numpy()
             for label in np.unique(labels).tolist():
                 texts = part.column("text").filter(pa.array(labels == label))
@@ -220,7 +222,7 @@ def _fit_curve(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
     """Intercept and weights of a ridge-penalised logistic regression, by Newton steps."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=SLICE_BYTES):
                 found = model.features(part.column("text"))
                 yield pa.RecordBatch.from_arrays([part.column("toxic"), *(pa.array(c) for c in found.T)],
                                                  ["toxic", *(f"x{k}" for k in range(FEATURES))])
@@ -254,7 +256,7 @@ def toxicity_of(text: Column | str, model: ToxicityModel | None) -> Column:
         if model is None:
             return pa.array(np.zeros(len(texts)))
         texts = pa.record_batch([pc.fill_null(texts, "")], ["text"])
-        return pa.array(np.concatenate([model.scores(part.column("text")) for part in text_slices(texts)]))
+        return pa.array(np.concatenate([model.scores(part.column("text")) for part in text_slices(texts, limit=SLICE_BYTES)]))
 
     return score(text)
 
