@@ -37,6 +37,8 @@ from churnlens.llm.chunk_tokens import ByteLevelTokenizer, TokenLists
 from churnlens.llm.columns import id_and_text, text_slices
 
 SAMPLE_EVERY = 256
+#: Text that makes one block, or a single longer document.
+BLOCK_BYTES = 8 << 20
 
 
 @dataclass
@@ -106,7 +108,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         tokenizer = ByteLevelTokenizer(definition, end_id)
         shard, number, first = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, limit=BLOCK_BYTES):
                 tokens = tokenizer.encode(part.column("text"))
                 yield _block(shard, number, first, part.column("doc_id"), tokens)
                 number, first = number + 1, first + len(tokens.ids)
