@@ -52,7 +52,8 @@ def near_vectors(vectors: DataFrame, threshold: float, id_col: str = "vec_id", v
     usable = rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & _usable(F.col("vector")))
     classes = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"),
                                                     F.count("*").alias("copies")).checkpoint()
-    found = _compare_tiles(_tiles(classes), threshold, _rotation(classes)).checkpoint()
+    rotation = _rotation(classes)
+    found = _compare_tiles(_tiles(classes, rotation), threshold, rotation).checkpoint()
     joined = connected_components(found.where("first_id <> lowest").select(F.col("first_id").alias("a"),
                                                                            F.col("lowest").alias("b")))
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
@@ -86,10 +87,8 @@ def _rotated(unit: np.ndarray, rotation: np.ndarray | None) -> np.ndarray:
     return unit @ rotation if rotation is not None and len(rotation) == unit.shape[1] else unit
 
 
-def _tiles(classes: DataFrame) -> DataFrame:
+def _tiles(classes: DataFrame, rotation: np.ndarray | None) -> DataFrame:
     """Classes of one label and length, up to ``TILE_ROWS`` neighbours on the first component in a row."""
-    rotation = _rotation(classes)
-
     def first_component(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = [float(_rotated(_unit(np.array([v])), rotation)[0, 0]) for v in batch.column("vector").to_pylist()]
