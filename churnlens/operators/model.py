@@ -115,7 +115,7 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, input_schem
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, str]:
     """The saved pipeline and its input schema (as JSON); fails clearly if it cannot load."""
     try:
-        model = PipelineModel.load(f"{path}/pipeline")
+        model = PipelineModel.read().session(spark).load(f"{path}/pipeline")
         schema = spark.read.parquet(f"{path}/input_schema").first()["schema"]
     except Exception as exc:
         raise RuntimeError(f"cannot load the churn model at {path}: {exc}") from exc

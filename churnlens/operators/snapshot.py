@@ -30,8 +30,8 @@ def join_features(labels: DataFrame, members: DataFrame, payment_txns: DataFrame
     spine = labels.select("msno", "is_churn")
     joined = (
         spine.join(member_features(members), "msno", "left")
-        .join(transaction_features(payment_txns, r), "msno", "left")
-        .join(log_features(user_logs, r), "msno", "left")
+        .join(transaction_features(payment_txns, reference_date), "msno", "left")
+        .join(log_features(user_logs, reference_date), "msno", "left")
     )
     return joined.select(
         "msno",

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from churnlens.operators import impute, model as churn_model, training
 from churnlens.plans.inputs import stored_snapshot, stored_unfilled_labelled
 from churnlens.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from churnlens.workspace import checkpoint_root, workspace_root
+from churnlens.sources.storage import current_pointer, move_pointer
+from churnlens.workspace import checkpoint_root, new_run_path, workspace_root
 
 _lock = threading.Lock()
 _trained: dict[tuple, training.TrainedModel] = {}
@@ -20,22 +21,28 @@ _trained: dict[tuple, training.TrainedModel] = {}
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
-def model_path(spark: SparkSession, name: str = "churn_gbt", version: str = "1") -> str:
-    """Versioned location of a saved model."""
-    return f"{workspace_root(spark)}/models/{name}/v{version}"
+def new_model_path(spark: SparkSession, name: str = "churn_gbt") -> str:
+    """Where the next version of a model goes: every training has a folder of its own."""
+    return new_run_path(spark, f"models/{name}")
+
+
+def current_model_path(spark: SparkSession, name: str = "churn_gbt") -> str | None:
+    """Where the version trained last is saved, in this session or an earlier one."""
+    current = current_pointer(spark, f"{workspace_root(spark)}/models/{name}_current")
+    return current["path"] if current else None
 
 
 def trained_model(spark: SparkSession, data_dir: str, reference_date=None, num_trees: int = 250,
-                  version: str = "1") -> training.TrainedModel:
-    """Train (once per session and inputs) and save the churn model."""
+                  name: str = "churn_gbt") -> training.TrainedModel:
+    """Train (once per session and inputs), save the churn model as a new version and make it current."""
     snap, r = stored_snapshot(spark, data_dir, reference_date)
-    key = (checkpoint_root(spark), data_dir, r, num_trees, version, spark.sparkContext.applicationId)
+    key = (checkpoint_root(spark), data_dir, r, num_trees, name, spark.sparkContext.applicationId)
     with _lock:
         hit = _trained.get(key)
     if hit is not None:
         return hit
-    trained = training.train_churn_model(spark, snap, model_path(spark, version=version),
-                                         maxIter=num_trees)
+    trained = training.train_churn_model(spark, snap, new_model_path(spark, name), maxIter=num_trees)
+    move_pointer(spark, f"{workspace_root(spark)}/models/{name}_current", path=trained.uri)
     with _lock:
         _trained[key] = trained
     return trained
@@ -141,12 +148,11 @@ def batch_score_job(spark: SparkSession, data_dir: str, reference_date=None, num
     return churn_model.score(model, churn_model.scoring_frame(snap))
 
 
-def model_roundtrip_job(spark: SparkSession, data_dir: str, reference_date=None, num_trees: int = 250,
-                        version: str = "roundtrip") -> DataFrame:
+def model_roundtrip_job(spark: SparkSession, data_dir: str, reference_date=None, num_trees: int = 250) -> DataFrame:
     """Scores of the fitted model and of its saved-then-reloaded copy, side by side."""
     trained = trained_model(spark, data_dir, reference_date, num_trees)
     snap, _ = stored_snapshot(spark, data_dir, reference_date)
-    path = model_path(spark, version=version)
+    path = new_model_path(spark, "churn_gbt_roundtrip")
     # Saving twice to the same version must leave the scores unchanged.
     churn_model.save_model(spark, trained.model, path, snap.schema)
     churn_model.save_model(spark, trained.model, path, snap.schema)

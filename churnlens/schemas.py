@@ -129,3 +129,6 @@ MEMBER_FEATURES = ("city", "age", "gender")
 SNAPSHOT_COLUMNS = ("msno", "is_churn", "snapshot_date") + NUMERIC_FEATURES + CATEGORICAL_FEATURES
 
 UNKNOWN = "unknown"
+
+# A whole number or decimal as text. A cast alone would also take a type suffix, as in 5f or 149d.
+NUMBER_TEXT = r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"

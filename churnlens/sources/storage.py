@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger("churnlens")
@@ -46,6 +47,28 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def move_pointer(spark: SparkSession, pointer: str, **values) -> None:
+    """Record ``values`` as the newest entry of ``pointer``.
+
+    Entries are only ever added, so a stop while one is written leaves the one before it in force.
+    """
+    last = current_pointer(spark, pointer)
+    entry = {"entry": last["entry"] + 1 if last else 0, **values}
+    spark.createDataFrame([entry]).coalesce(1).write.mode("append").parquet(pointer)
+
+
+def current_pointer(spark: SparkSession, pointer: str) -> Row | None:
+    """The newest complete entry, or None before the first."""
+    if not path_exists(spark, pointer):
+        return None
+    try:
+        return spark.read.parquet(pointer).orderBy(F.desc("entry")).first()
+    except AnalysisException as e:
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # the first entry was never completed
+            return None
+        raise
+
+
 def publish_version(spark: SparkSession, df: DataFrame, root: str) -> WriteReport:
     """Write ``df`` as a new version under ``root`` and then point ``root`` at it.
 
@@ -57,15 +80,14 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str) -> WriteRepor
     root = root.rstrip("/")
     path = f"{root}/versions/{uuid.uuid4().hex}"
     report = write_counted(df, path)
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{root}/_current")
+    move_pointer(spark, f"{root}/_current", path=path)
     return report
 
 
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
     """The current version under ``root``, or an empty frame of ``schema`` before the first."""
     root = root.rstrip("/")
-    if not path_exists(spark, f"{root}/_current"):
+    current = current_pointer(spark, f"{root}/_current")
+    if current is None:
         return spark.createDataFrame([], schema)
-    path = spark.read.parquet(f"{root}/_current").first()["path"]
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(current["path"])

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlens.sources.storage import path_exists
+from churnlens.sources.storage import current_pointer, move_pointer, path_exists
 
 
 def batch_partials_sink(out_root: str, reduce_batch: Callable[[DataFrame], DataFrame]):
@@ -67,9 +67,9 @@ def read_partials(spark: SparkSession, out_root: str, schema) -> DataFrame:
 
     parts = _raw_partials(spark, out_root, schema)
     pointer = f"{_compacted_root(out_root)}/_current"
-    if not path_exists(spark, pointer):
+    cur = current_pointer(spark, pointer)
+    if cur is None:
         return parts
-    cur = spark.read.parquet(pointer).first()
     compacted = spark.read.schema(schema).parquet(cur["path"])
     return compacted.unionByName(parts.where(F.col("batch_id") > F.lit(cur["upto"])))
 
@@ -93,6 +93,5 @@ def compact_partials(spark: SparkSession, out_root: str, schema,
     merged = merge(current.where(F.col("batch_id") <= upto).drop("batch_id")).withColumn(
         "batch_id", F.lit(upto).cast("long"))
     merged.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(path, int(upto))], "path string, upto long").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{root}/_current")
+    move_pointer(spark, f"{root}/_current", path=path, upto=int(upto))
     return int(upto)
