@@ -26,7 +26,7 @@ def segment_users(members: DataFrame, payment_txns: DataFrame, rsd: float = DEFA
     p = payment_txns.where(F.col("msno").isNotNull())
     segments = m.select(F.lit("city").alias("segment"), clean_city("city").alias("value"), "msno") \
         .unionByName(m.select(F.lit("gender").alias("segment"), clean_gender("gender").alias("value"), "msno")) \
-        .unionByName(p.select(F.lit("payment_method").alias("segment"),
+        .unionByName(p.select(F.lit("payment_method_id").alias("segment"),
                               F.coalesce(F.col("payment_method_id").cast("string"), F.lit(UNKNOWN)).alias("value"),
                               "msno"))
     return segments.groupBy("segment", "value").agg(F.approx_count_distinct("msno", rsd).alias("users"))

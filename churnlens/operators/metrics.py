@@ -38,13 +38,13 @@ def roc_auc(scored: DataFrame, label_col: str = "is_churn", score_col: str = "ch
 def _auc_result(agg: DataFrame, groups: list[str]) -> DataFrame:
     p, n = F.col("positives"), F.col("negatives")
     auc = F.when((p > 0) & (n > 0), F.col("_wins") / (p.cast("double") * n.cast("double")))
-    return agg.select(*groups, auc.alias("auc"), p.cast("long").alias("positives"),
-                      n.cast("long").alias("negatives"))
+    return agg.select(*groups, auc.alias("auc"), F.coalesce(p.cast("long"), F.lit(0)).alias("positives"),
+                      F.coalesce(n.cast("long"), F.lit(0)).alias("negatives"))
 
 
 def approx_roc_auc(scored: DataFrame, label_col: str = "is_churn", score_col: str = "churn_probability",
                    max_thresholds: int = 1000, accuracy: int = 100_000) -> DataFrame:
-    """ROC AUC from a curve down-sampled to at most ``max_thresholds`` thresholds.
+    """ROC AUC from a curve down-sampled to at most ``max_thresholds`` thresholds, or two.
 
     Thresholds come from approximate quantiles of the negatives' scores; each
     quantile value gets a bin of its own (so tied scores are compared
@@ -55,12 +55,13 @@ def approx_roc_auc(scored: DataFrame, label_col: str = "is_churn", score_col: st
     y = F.col(label_col)
     labelled = scored.where(y.isNotNull()).select(
         F.col(score_col).cast("double").alias("_score"), (y == 1).alias("_pos"))
+    # Each quantile takes two thresholds: one below its value and one above.
     quantiles = max(1, max_thresholds // 2)
-    probs = [i / quantiles for i in range(1, quantiles)] or [0.5]
+    probs = [i / (quantiles + 1) for i in range(1, quantiles + 1)]
     qs = labelled.where(~F.col("_pos")).agg(
         F.percentile_approx("_score", probs, accuracy).alias("q")).first()["q"] or []
     values = {float(q) for q in qs if q is not None and not math.isnan(q) and not math.isinf(q)}
-    bounds = sorted(values | {math.nextafter(v, math.inf) for v in values})[:max_thresholds]
+    bounds = sorted(values | {math.nextafter(v, math.inf) for v in values}) or [0.0]
     splits = [-math.inf] + bounds + [math.inf]
     binned = Bucketizer(splits=splits, inputCol="_score", outputCol="_bin", handleInvalid="keep") \
         .transform(labelled)

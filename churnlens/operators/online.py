@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens.operators.keys import key_set
-from churnlens.schemas import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, UNKNOWN
+from churnlens.schemas import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMBER_TEXT, NUMERIC_FEATURES, UNKNOWN
 
 DEFAULT_PREFIX = "features:"
 
@@ -57,7 +57,7 @@ def decode_records(store: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     cols = [F.col("key").substr(F.lit(len(prefix) + 1), F.length("key")).alias("msno")]
     for c in NUMERIC_FEATURES:
         text = F.nullif(F.try_element_at(fields, F.lit(c)), F.lit(""))
-        number = text.try_cast("double")
+        number = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
         bad = text.isNotNull() & number.isNull()
         cols.append(F.when(bad, F.raise_error(F.concat(F.lit(f"non-numeric {c}: "), text)))
                     .otherwise(F.coalesce(number, F.lit(0.0))).alias(c))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from churnlens.schemas import RAW_SCHEMAS, RAW_TABLES, SERVICE_SCHEMAS
+from churnlens.schemas import NUMBER_TEXT, RAW_SCHEMAS, RAW_TABLES, SERVICE_SCHEMAS
 
 # Text tokens that mean "missing" in CSV exports of the feeds.
 CSV_NULL_TOKENS = ("", "NA", "NaN", "nan", "null", "NULL", "None", "N/A", "n/a", "<NA>")
@@ -40,11 +41,21 @@ def read_feed(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
             cols.append(raw.alias(f.name))
             continue
         cleaned = F.when(~raw.isin(*CSV_NULL_TOKENS), raw)
-        cols.append(cleaned.try_cast(f.dataType).alias(f.name) if f.dataType.typeName() != "string"
-                    else cleaned.alias(f.name))
+        cols.append(_lenient(cleaned, f.dataType).alias(f.name))
     return text.select(*cols)
 
 
+def _lenient(text: Column, kind: T.DataType) -> Column:
+    """Text cast to its declared type, or NULL; whole numbers may be written as decimals, like 3.0."""
+    if isinstance(kind, T.StringType):
+        return text
+    number = F.when(text.rlike(NUMBER_TEXT), text)
+    if isinstance(kind, T.IntegralType):
+        exact = number.try_cast("decimal(38,6)")
+        return F.when(exact == F.floor(exact), exact.try_cast(kind))
+    return number.try_cast(kind)
+
+
 def read_feed_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A CSV feed exactly as written: every declared column as text, by header name.
 
