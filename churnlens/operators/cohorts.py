@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import parse_yyyymmdd
+from churnlens.operators.features import log_features
 from churnlens.operators.report import SEGMENTS
+from churnlens.operators.snapshot import on_or_before
 
 
 def churn_rate_by_segment(snapshot: DataFrame, segments=SEGMENTS) -> DataFrame:
@@ -74,3 +76,20 @@ def tenure_churn(snapshot: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col("is_churn") == 1).alias("churned"),
     ).withColumn("churn_rate", F.col("churned") / F.col("users"))
+
+
+def churn_by_listening_decay(labels: DataFrame, user_logs: DataFrame, reference_date) -> DataFrame:
+    """Labelled users, churned users and churn rate by time since the last listen and by drop in listening.
+
+    Only logs dated on or before ``reference_date`` count; users without any are 'never'.
+    """
+    listening = log_features(user_logs.where(on_or_before("date", reference_date)), reference_date)
+    idle, drop = F.col("days_since_last_listen"), F.coalesce("engagement_drop_ratio", F.lit(0.0))
+    return labels.where(F.col("is_churn").isNotNull()).join(listening, "msno", "left").groupBy(
+        F.when(idle.isNull(), "never").when(idle < 7, "0-6").when(idle < 14, "7-13").when(idle < 30, "14-29")
+        .otherwise("30+").alias("last_listen"),
+        F.when(drop >= 0.5, "strong").when(drop > 0, "some").otherwise("none").alias("listening_drop"),
+    ).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.col("is_churn") == 1).alias("churned"),
+    ).withColumn("churn_rate", F.col("churned") / F.col("users"))

@@ -158,19 +158,18 @@ def log_features(user_logs: DataFrame, reference_date) -> DataFrame:
     return finish_log_features(log_partials(logs, reference_date), reference_date)
 
 
-def transaction_features(payment_txns: DataFrame, reference_date) -> DataFrame:
-    """Count, tenure, cancel, renewal and dominant payment method per user.
+def _as_day(rows: DataFrame, col: str) -> Column:
+    """A date column as it is, and YYYYMMDD text parsed."""
+    return F.col(col) if dict(rows.dtypes)[col] == "date" else parse_yyyymmdd(col)
 
-    Two chained aggregations: first per ``(msno, payment_method_id)`` (which
-    also carries every per-user statistic as a mergeable partial), then per
-    ``msno``. The second shuffle moves only the small pre-aggregated rows.
-    """
-    r = date_literal(reference_date)
+
+def payment_partials(payment_txns: DataFrame, keys=("msno",)) -> DataFrame:
+    """Mergeable payment aggregates per key and payment method."""
     tx = payment_txns.select(
-        "msno",
+        *keys,
         F.col("payment_method_id").alias("method"),
-        parse_yyyymmdd("transaction_date").alias("txn_date"),
-        parse_yyyymmdd("membership_expire_date").alias("expire_date"),
+        _as_day(payment_txns, "transaction_date").alias("txn_date"),
+        _as_day(payment_txns, "membership_expire_date").alias("expire_date"),
         F.coalesce(F.col("is_cancel"), F.lit(0)).cast("int").alias("cancel"),
         F.coalesce(F.col("is_auto_renew"), F.lit(0)).cast("int").alias("renew"),
     )
@@ -179,20 +178,31 @@ def transaction_features(payment_txns: DataFrame, reference_date) -> DataFrame:
     # every date (a NULL date counts as latest).
     day = F.coalesce(F.unix_date("txn_date").cast("long"), F.lit(UNDATED_DAY))
     latest_key = day * 2 + F.col("renew").cast("long")
-    per_method = tx.groupBy("msno", "method").agg(
+    return tx.groupBy(*keys, "method").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("txn_date").alias("first_txn"),
         F.max("expire_date").alias("last_expire"),
         F.max("cancel").alias("cancel"),
         F.max(latest_key).alias("latest"),
     )
+
+
+def merge_payment_partials(partials: DataFrame, keys=("msno",)) -> DataFrame:
+    """Combine partials computed over disjoint sets of payments."""
+    return partials.groupBy(*keys, "method").agg(
+        F.sum("rows").alias("rows"), F.min("first_txn").alias("first_txn"), F.max("last_expire").alias("last_expire"),
+        F.max("cancel").alias("cancel"), F.max("latest").alias("latest"))
+
+
+def finish_payment_features(partials: DataFrame, reference_date, keys=("msno",)) -> DataFrame:
+    """The five payment features from merged partials."""
     # Most rows wins; ties go to a NULL method, then to the lowest id.
     method_rank = F.struct(
         F.col("rows").alias("rows"),
         F.col("method").isNull().cast("int").alias("is_null"),
         (-F.col("method")).alias("neg_method"),
     )
-    per_user = per_method.groupBy("msno").agg(
+    per_user = partials.groupBy(*keys).agg(
         F.sum("rows").alias("rows"),
         F.min("first_txn").alias("first_txn"),
         F.max("last_expire").alias("last_expire"),
@@ -202,11 +212,11 @@ def transaction_features(payment_txns: DataFrame, reference_date) -> DataFrame:
     )
     dominant = F.col("dominant")
     return per_user.select(
-        "msno",
+        *keys,
         F.col("rows").cast("double").alias("transaction_count"),
         F.when(
             F.col("first_txn").isNotNull(),
-            F.datediff(F.coalesce(F.col("last_expire"), r), F.col("first_txn")) / F.lit(30.0),
+            F.datediff(F.coalesce(F.col("last_expire"), date_literal(reference_date)), F.col("first_txn")) / F.lit(30.0),
         ).otherwise(F.lit(0.0)).alias("service_months"),
         F.col("cancel").cast("double").alias("had_cancel"),
         F.pmod(F.col("latest"), F.lit(2)).cast("double").alias("latest_is_auto_renew"),
@@ -216,6 +226,16 @@ def transaction_features(payment_txns: DataFrame, reference_date) -> DataFrame:
     )
 
 
+def transaction_features(payment_txns: DataFrame, reference_date) -> DataFrame:
+    """Count, tenure, cancel, renewal and dominant payment method per user.
+
+    Two chained aggregations: first per ``(msno, payment_method_id)`` (which
+    also carries every per-user statistic as a mergeable partial), then per
+    ``msno``. The second shuffle moves only the small pre-aggregated rows.
+    """
+    return finish_payment_features(payment_partials(payment_txns), reference_date)
+
+
 def reference_date(payment_txns: DataFrame, user_logs: DataFrame) -> DataFrame:
     """One row: the latest parsed transaction, expiry or listening date.
 

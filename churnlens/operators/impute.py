@@ -1,19 +1,21 @@
 """Missing-value imputation fitted on training rows: exact medians and modes.
 
 Both estimators are ``pyspark.ml`` stages that save and load with the rest of
-a pipeline. Medians are exact without gathering a column into one task: an
-approximate quantile pass brackets the middle ranks in a narrow value band,
-and only the distinct values inside that band are counted and ordered.
+a pipeline. Medians are exact without gathering or ordering a column: an
+approximate quantile proposes a value, and counting the values below it and equal to
+it tells whether it is the wanted one, or on which side to go on.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BAND_ACCURACY = 10_000
@@ -27,60 +29,64 @@ def long_form(df: DataFrame, cols, value_type: str) -> DataFrame:
     return stacked.where(F.col("value").isNotNull())
 
 
+@dataclass
+class _Search:
+    """The value at ``rank`` (from 0) among the ``size`` values of a column between two others."""
+
+    column: str
+    rank: int
+    size: int
+    low: float | None = None
+    high: float | None = None
+
+    def value(self) -> Column:
+        """The column where it lies between the two, else NULL."""
+        value = F.col(self.column)
+        inside = F.lit(True)
+        if self.low is not None:
+            inside = inside & (value > self.low)
+        if self.high is not None:
+            inside = inside & (value < self.high)
+        return F.when(inside, value)
+
+    def narrow(self, pivot: float, below: int, equal: int) -> bool:
+        """Go on beside ``pivot``; true when it is the value itself."""
+        if below <= self.rank < below + equal:
+            return True
+        if self.rank < below:
+            self.high, self.size = pivot, below
+        else:
+            self.low, self.rank, self.size = pivot, self.rank - below - equal, self.size - below - equal
+        return False
+
+
 def median_table(df: DataFrame, cols, accuracy: int = BAND_ACCURACY) -> DataFrame:
     """Exact medians per column: ``(feature, median)``, the mean of the two middle values
     for an even count and NULL for a column without values. Repeated rows count each time.
 
-    Two passes over the data: approximate quantiles bracket the middle ranks
-    in a narrow value band, then only the distinct values inside each band
-    are counted and ordered. The per-column statistics (one row per column)
-    come back to the driver between the passes.
+    All columns are searched together, by aggregates over whole rows. Each turn leaves
+    about ``1 / accuracy`` of the values between the bounds, so that few turns are needed
+    at any size; a handful of numbers per column comes back to the driver.
     """
     cols = list(cols)
-    spark = df.sparkSession
-    long = long_form(df, cols, "double")
-    eps = 2.0 / accuracy
-    stats_rows = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("q"),
-    ).collect()
-    stats = {r["feature"]: (int(r["n"]), float(r["q"][0]), float(r["q"][1])) for r in stats_rows}
-    medians: dict[str, float | None] = {c: None for c in cols}
-    if stats:
-        bounds = spark.createDataFrame([(f, n, lo, hi) for f, (n, lo, hi) in stats.items()],
-                                       "feature string, n long, lo double, hi double")
-        # One row per column: a bounded broadcast.
-        tagged = long.join(F.broadcast(bounds), "feature")
-        # One pass: values below and above the band collapse into one counter
-        # each, so the output is the band's distinct values plus two rows.
-        side = F.when(F.col("value") < F.col("lo"), F.lit(-1)).when(F.col("value") > F.col("hi"), F.lit(1)) \
-            .otherwise(F.lit(0))
-        counted = tagged.withColumn("side", side).groupBy(
-            "feature", "side", F.when(F.col("side") == 0, F.col("value")).alias("value")
-        ).agg(F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
-        below = counted.where(F.col("side") == -1).select("feature", F.col("cnt").alias("below"))
-        band = counted.where(F.col("side") == 0).drop("side")
-        running = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-        band = band.withColumn("before", F.coalesce(F.sum("cnt").over(running), F.lit(0)))
-        b = band.join(below, "feature", "left").join(F.broadcast(bounds.select("feature", "n")), "feature")
-        start = F.coalesce(F.col("below"), F.lit(0)) + F.col("before")
-        end = start + F.col("cnt") - 1
-        m1 = F.floor((F.col("n") - 1) / 2)
-        m2 = F.floor(F.col("n") / 2)
-        picked = b.groupBy("feature").agg(
-            F.max(F.when((start <= m1) & (m1 <= end), F.col("value"))).alias("v1"),
-            F.max(F.when((start <= m2) & (m2 <= end), F.col("value"))).alias("v2"),
-        ).collect()
-        for r in picked:
-            if r["v1"] is not None and r["v2"] is not None:
-                medians[r["feature"]] = (r["v1"] + r["v2"]) / 2.0
-        # A band that missed the middle (not expected) falls back to the exact percentile.
-        missed = [f for f in stats if medians[f] is None]
-        if missed:
-            for r in long.where(F.col("feature").isin(*missed)).groupBy("feature").agg(
-                    F.median("value").alias("median")).collect():
-                medians[r["feature"]] = r["median"]
-    return spark.createDataFrame([(c, medians[c]) for c in cols], "feature string, median double")
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    counts = values.agg(*[F.count(c).alias(c) for c in cols]).first()
+    found: dict[tuple[str, int], float] = {}
+    searches = {(c, rank): _Search(c, rank, counts[c])
+                for c in cols if counts[c] for rank in {(counts[c] - 1) // 2, counts[c] // 2}}
+    while searches:
+        pivots = values.agg(*[F.percentile_approx(s.value(), (s.rank + 0.5) / s.size, accuracy).alias(f"pivot{i}")
+                              for i, s in enumerate(searches.values())]).first()
+        sides = values.agg(*[F.count_if(s.value() < p).alias(f"below{i}")
+                             for i, (s, p) in enumerate(zip(searches.values(), pivots, strict=True))],
+                           *[F.count_if(s.value() == p).alias(f"equal{i}")
+                             for i, (s, p) in enumerate(zip(searches.values(), pivots, strict=True))]).first()
+        done = {key: p for i, ((key, s), p) in enumerate(zip(searches.items(), pivots, strict=True))
+                if s.narrow(p, sides[f"below{i}"], sides[f"equal{i}"])}
+        found |= done
+        searches = {key: s for key, s in searches.items() if key not in done}
+    medians = [(c, (found[c, (counts[c] - 1) // 2] + found[c, counts[c] // 2]) / 2 if counts[c] else None) for c in cols]
+    return df.sparkSession.createDataFrame(medians, "feature string, median double")
 
 
 def mode_table(df: DataFrame, cols) -> DataFrame:

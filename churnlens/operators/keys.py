@@ -1,30 +1,20 @@
-"""Joining a large table to a small set of keys without shuffling the large side."""
+"""Narrowing a table to the keys that another one mentions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Key sets up to this many rows are broadcast; larger ones are joined by shuffle.
-BROADCAST_KEYS = 2_000_000
 
 
 def distinct_keys(df: DataFrame, cols) -> DataFrame:
-    """Distinct non-NULL key tuples of ``df``, broadcast when their count is small enough."""
+    """Distinct key tuples of ``df`` without NULLs."""
     cols = [cols] if isinstance(cols, str) else list(cols)
-    keys, _ = key_set(df, cols)
-    return keys
+    return df.select(*cols).dropna(subset=cols).distinct()
 
 
 def restrict_to(big: DataFrame, small: DataFrame, cols) -> DataFrame:
-    """Rows of ``big`` whose key appears in ``small`` (a semi-join on a checked broadcast)."""
-    cols = [cols] if isinstance(cols, str) else list(cols)
-    return big.join(distinct_keys(small, cols), cols, "left_semi")
+    """Rows of ``big`` whose key appears in ``small``.
 
-
-def key_set(df: DataFrame, cols) -> tuple[DataFrame, bool]:
-    """Distinct non-NULL keys of ``df`` and whether they are few enough to broadcast."""
+    Adaptive execution picks the join by the keys' size in bytes.
+    """
     cols = [cols] if isinstance(cols, str) else list(cols)
-    keys = df.select(*cols).dropna(subset=cols).distinct()
-    small = keys.count() <= BROADCAST_KEYS
-    return (F.broadcast(keys) if small else keys), small
+    return big.join(distinct_keys(small, cols), cols, "left_semi")

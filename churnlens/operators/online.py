@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlens.operators.keys import key_set
+from churnlens.operators.keys import restrict_to
 from churnlens.schemas import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMBER_TEXT, NUMERIC_FEATURES, UNKNOWN
 
 DEFAULT_PREFIX = "features:"
@@ -34,11 +34,38 @@ def encode_records(snapshot: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
     cols = ("snapshot_date",) + MODEL_FEATURES
     one = snapshot.groupBy("msno").agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("r")) \
         .select("msno", "r.*")
-    types = dict(one.dtypes)
+    return _as_records(one, cols, prefix)
+
+
+def _as_records(rows: DataFrame, cols, prefix: str) -> DataFrame:
+    types = dict(rows.dtypes)
     pairs = []
     for c in cols:
         pairs += [F.lit(c), _text(c, types[c])]
-    return one.select(F.concat(F.lit(prefix), F.col("msno")).alias("key"), F.create_map(*pairs).alias("fields"))
+    return rows.select(F.concat(F.lit(prefix), F.col("msno")).alias("key"), F.create_map(*pairs).alias("fields"))
+
+
+def encode_changes(features: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Records that hold only the model features among the columns of ``features``, one row per user.
+
+    Missing values are written as a snapshot fills them: 0.0 and ``'unknown'``.
+    """
+    numeric = [c for c in NUMERIC_FEATURES if c in features.columns]
+    categorical = [c for c in CATEGORICAL_FEATURES if c in features.columns]
+    filled = features.where(F.col("msno").isNotNull()).select(
+        "msno", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numeric],
+        *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in categorical])
+    return _as_records(filled, numeric + categorical, prefix)
+
+
+def apply_changes(store: DataFrame, changes: DataFrame) -> DataFrame:
+    """The store with the entries of ``changes`` (one row per key) in place of its own.
+
+    Other entries stay, and keys that the store lacks are not added.
+    """
+    changed = changes.select("key", F.col("fields").alias("_changed"))
+    return store.join(changed, "key", "left").select("key", F.transform_values(
+        "fields", lambda name, old: F.coalesce(F.try_element_at(F.col("_changed"), name), old)).alias("fields"))
 
 
 def upsert(store: DataFrame, records: DataFrame) -> DataFrame:
@@ -47,11 +74,12 @@ def upsert(store: DataFrame, records: DataFrame) -> DataFrame:
     return kept.unionByName(records)
 
 
-def decode_records(store: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def decode_records(store: DataFrame, prefix: str = DEFAULT_PREFIX, dated: bool = False) -> DataFrame:
     """Typed model features from stored maps; ``msno`` is the key without the prefix.
 
     Missing or empty numeric text is 0.0 and any other non-numeric text fails
-    the job; missing or empty categorical text is ``'unknown'``.
+    the job; missing or empty categorical text is ``'unknown'``. With ``dated`` the
+    stored ``snapshot_date`` comes along.
     """
     fields = F.col("fields")
     cols = [F.col("key").substr(F.lit(len(prefix) + 1), F.length("key")).alias("msno")]
@@ -64,21 +92,18 @@ def decode_records(store: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     for c in CATEGORICAL_FEATURES:
         text = F.nullif(F.try_element_at(fields, F.lit(c)), F.lit(""))
         cols.append(F.coalesce(text, F.lit(UNKNOWN)).alias(c))
+    if dated:
+        cols.append(F.try_element_at(fields, F.lit("snapshot_date")).cast("date").alias("snapshot_date"))
     return store.select(*cols)
 
 
 def lookup(requests: DataFrame, store: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every request row with ``found`` and the stored map; keys match exactly (no trimming).
 
-    The store is narrowed to the requested keys before the join, and the
-    narrowed records are broadcast when the key count allows, so popular keys
-    asked about many times never pile up in one join task.
+    The store is narrowed to the requested keys before the join. It holds a key at
+    most once, so adaptive execution can split a popular key's requests.
     """
     keyed = requests.withColumn("key", F.concat(F.lit(prefix), F.col("msno")))
-    keys, small = key_set(keyed, "key")
-    # Only records of requested keys leave the store; at most one per key.
-    hits = store.join(keys, "key", "left_semi").select("key", "fields", F.lit(True).alias("_found"))
-    if small:
-        hits = F.broadcast(hits)
+    hits = restrict_to(store, keyed, "key").select("key", "fields", F.lit(True).alias("_found"))
     return keyed.join(hits, "key", "left").select(
         "request_id", "msno", F.coalesce(F.col("_found"), F.lit(False)).alias("found"), "fields")

@@ -19,9 +19,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 20_000
-BROADCAST_ROWS = 2_000_000
-
 
 def ordered_prefix_sum(df: DataFrame, order_col: str | Column, *, partition_by=(), weight: str | None = None,
                        descending: bool = False, tie_cols=(), target_rows: int = 1_000_000,
@@ -45,20 +42,14 @@ def ordered_prefix_sum(df: DataFrame, order_col: str | Column, *, partition_by=(
         "_h": h,
         "_w": (F.col(weight) if weight else F.lit(1)).cast("long"),
     })
-    n = d.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / max(1, target_rows))))
-    if buckets == 1:
-        # Everything fits one range: number it directly, nothing to shift.
-        inner = Window.partitionBy(*parts).orderBy("_k", "_h", *ties) \
-            .rowsBetween(Window.unboundedPreceding, -1)
-        return d.withColumn(out, F.coalesce(F.sum("_w").over(inner), F.lit(0))).drop("_k", "_h", "_w")
+    buckets = max(2, math.ceil(d.count() / max(1, target_rows)))
     probs = [i / buckets for i in range(1, buckets)]
     accuracy = max(10_000, 20 * buckets)
     qs = d.agg(F.percentile_approx("_k", probs, accuracy).alias("q")).first()["q"]
-    qs = [float(q) for q in qs if q is not None and not math.isinf(q) and not math.isnan(q)]
+    qs = [float(q) for q in qs or [] if q is not None and not math.isinf(q) and not math.isnan(q)]
     mult = Counter(qs)
     heavy = {v: m for v, m in mult.items() if m >= 2}
-    bounds = sorted(set(qs) | {math.nextafter(v, math.inf) for v in heavy})
+    bounds = sorted(set(qs) | {math.nextafter(v, math.inf) for v in heavy}) or [0.0]
     splits = [-math.inf] + bounds + [math.inf]
     d = Bucketizer(splits=splits, inputCol="_k", outputCol="_bd", handleInvalid="keep") \
         .transform(d).withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
@@ -72,9 +63,6 @@ def ordered_prefix_sum(df: DataFrame, order_col: str | Column, *, partition_by=(
     totals = d.groupBy(*group).agg(F.sum("_w").alias("_bw"))
     before = Window.partitionBy(*parts).orderBy("_b", "_s").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group, F.coalesce(F.sum("_bw").over(before), F.lit(0)).alias("_off"))
-    # One row per (partition value, range): bounded by the bucket count, checked before broadcasting.
-    if offsets.count() <= BROADCAST_ROWS:
-        offsets = F.broadcast(offsets)
     inner = Window.partitionBy(*group).orderBy("_k", "_h", *ties).rowsBetween(Window.unboundedPreceding, -1)
     return (
         d.join(offsets, group, "inner")

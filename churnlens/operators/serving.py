@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.scoring import churn_decision
-from churnlens.operators.keys import key_set
+from churnlens.operators.keys import restrict_to
 from churnlens.operators.model import score
 from churnlens.operators.online import DEFAULT_PREFIX, decode_records
 
@@ -20,15 +20,10 @@ def predict_requests(requests: DataFrame, store: DataFrame, model: PipelineModel
     the requests, so popular users asked about many times cost one score.
     """
     keyed = requests.withColumn("key", F.concat(F.lit(prefix), F.col("msno")))
-    keys, small = key_set(keyed, "key")
-    found = store.join(keys, "key", "left_semi")
-    decoded = decode_records(found, prefix).withColumn("key", F.concat(F.lit(prefix), F.col("msno")))
+    decoded = decode_records(restrict_to(store, keyed, "key"), prefix).withColumn("key", F.concat(F.lit(prefix), F.col("msno")))
     scores = score(model, decoded, keep=("key",)).select(
         "key", "churn_probability", F.lit(True).alias("_found"))
-    # One score per requested key: broadcast when the key count allows, so a
-    # hot key cannot skew the join back to the requests.
-    joined = keyed.join(F.broadcast(scores) if small else scores, "key", "left")
-    return joined.select(
+    return keyed.join(scores, "key", "left").select(
         "request_id",
         "msno",
         F.coalesce(F.col("_found"), F.lit(False)).alias("found"),

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import parse_yyyymmdd
 from churnlens.operators.features import (
     date_literal,
+    finish_log_features,
+    finish_payment_features,
     log_features,
+    log_partials,
     member_features,
+    payment_partials,
     resolve_reference_date,
     transaction_features,
 )
@@ -71,19 +75,17 @@ def point_in_time_inputs(payment_txns: DataFrame, user_logs: DataFrame, referenc
 
     Expiry dates after the reference date are kept as they are.
     """
-    r = date_literal(reference_date)
-    tx = payment_txns.where(_on_or_before("transaction_date", reference_date, r))
-    logs = user_logs.where(_on_or_before("date", reference_date, r))
-    return tx, logs
+    return payment_txns.where(on_or_before("transaction_date", reference_date)), \
+        user_logs.where(on_or_before("date", reference_date))
 
 
-def _on_or_before(col: str, reference_date, r):
-    """Parsed date on or before ``r``, plus a text bound the Parquet reader can push down.
+def on_or_before(col: str, reference_date) -> Column:
+    """Parsed date on or before the reference date, plus a text bound the Parquet reader can push down.
 
     For exactly eight digits, text order is date order, so the text bound never
     drops a valid row; the parsed comparison stays exact for everything else.
     """
-    parsed = parse_yyyymmdd(col) <= r
+    parsed = parse_yyyymmdd(col) <= date_literal(reference_date)
     if isinstance(reference_date, (dt.date, str)):
         day = reference_date if isinstance(reference_date, dt.date) else dt.date.fromisoformat(reference_date)
         return (F.col(col) <= F.lit(day.strftime("%Y%m%d"))) & parsed
@@ -97,3 +99,26 @@ def build_point_in_time_snapshot(labels: DataFrame, members: DataFrame, payment_
         reference_date = dt.date.fromisoformat(reference_date)
     tx, logs = point_in_time_inputs(payment_txns, user_logs, reference_date)
     return fill_snapshot(join_features(labels, members, tx, logs, reference_date))
+
+
+def build_dated_snapshots(labels: DataFrame, members: DataFrame, payment_txns: DataFrame,
+                          user_logs: DataFrame) -> DataFrame:
+    """Point-in-time snapshots of users who each have dates of their own.
+
+    ``labels`` has ``msno``, ``is_churn`` and ``snapshot_date``. Payments and logs meet the
+    dates of their user on or after their own, so both feeds are read once, however
+    many dates there are.
+    """
+    keys = ["msno", "snapshot_date"]
+    dates = labels.select(*keys).dropna().distinct()
+
+    def known(feed: DataFrame, col: str) -> DataFrame:
+        dated = feed.withColumn(col, parse_yyyymmdd(col))
+        return dated.join(dates, "msno").where(F.col(col) <= F.col("snapshot_date"))
+
+    at = F.col("snapshot_date")
+    payments = finish_payment_features(payment_partials(known(payment_txns, "transaction_date"), keys), at, keys)
+    logs = finish_log_features(log_partials(known(user_logs, "date"), at, keys), at, keys)
+    return fill_snapshot(
+        labels.select("msno", F.col("is_churn").cast("tinyint").alias("is_churn"), "snapshot_date")
+        .join(member_features(members), "msno", "left").join(payments, keys, "left").join(logs, keys, "left"))

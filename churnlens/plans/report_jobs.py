@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import metrics, model as churn_model, report
 from churnlens.operators.approx import daily_listeners, segment_users
-from churnlens.operators.cohorts import churn_rate_by_segment, tenure_churn, weekly_listening
+from churnlens.operators.cohorts import churn_by_listening_decay, churn_rate_by_segment, tenure_churn, weekly_listening
 from churnlens.operators.report_document import risk_report
 from churnlens.operators.split import stratified_split
-from churnlens.plans.inputs import raw_tables, stored_snapshot
+from churnlens.operators.subscriptions import label_expiring_members, subscriber_movement
+from churnlens.plans.inputs import as_date, raw_tables, stored_snapshot
 from churnlens.plans.model_jobs import trained_model
 from churnlens.sources.storage import write_counted
 from churnlens.workspace import new_run_path
@@ -138,3 +139,27 @@ def tenure_churn_job(spark: SparkSession, data_dir: str, reference_date=None) ->
     """Churn rate per tenure band and auto-renew flag of labelled snapshot users."""
     snap, _ = stored_snapshot(spark, data_dir, reference_date)
     return tenure_churn(snap)
+
+
+def churn_by_listening_decay_job(spark: SparkSession, data_dir: str, reference_date="2025-05-31") -> DataFrame:
+    """Churn rates by time since the last listen and by drop in listening."""
+    t = raw_tables(spark, data_dir)
+    return churn_by_listening_decay(t["churn_labels"], t["user_logs"], as_date(reference_date))
+
+
+def label_expiring_members_job(spark: SparkSession, data_dir: str, first="2025-04-01", last="2025-04-30") -> DataFrame:
+    """Fresh churn labels for members whose subscription ran out between two days."""
+    return label_expiring_members(raw_tables(spark, data_dir)["payment_txns"], as_date(first), as_date(last))
+
+
+def subscriber_movement_job(spark: SparkSession, data_dir: str, last_month="2025-05-31", months: int = 12) -> DataFrame:
+    """Active, gained and lost members at the end of each of the last ``months`` months."""
+    end = as_date(last_month)
+    ends = [_month_start(end, 1 - back) - dt.timedelta(days=1) for back in range(months, -1, -1)]
+    return subscriber_movement(raw_tables(spark, data_dir)["payment_txns"], ends)
+
+
+def _month_start(day: dt.date, later: int) -> dt.date:
+    """The first day of the month ``later`` months after that of ``day``."""
+    year, month = divmod(day.year * 12 + day.month - 1 + later, 12)
+    return dt.date(year, month + 1, 1)

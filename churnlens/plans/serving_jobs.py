@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import model as churn_model, online, serving
+from churnlens.operators.explain import explain_predictions
 from churnlens.plans.inputs import service_table, stored_snapshot
 from churnlens.plans.model_jobs import trained_model
 from churnlens.sources.storage import publish_version, read_current
@@ -71,3 +72,11 @@ def predict_requests_job(spark: SparkSession, data_dir: str, reference_date=None
     model, _ = churn_model.load_model_once(spark, uri)
     requests = service_table(spark, data_dir, "score_requests")
     return serving.predict_requests(requests, store, model, uri, prefix)
+
+
+def explain_predictions_job(spark: SparkSession, data_dir: str, reference_date=None, num_trees: int = 250,
+                            prefix: str = online.DEFAULT_PREFIX) -> DataFrame:
+    """The stored features behind each request's score, with what each one added to it."""
+    store = _fresh_store(spark, data_dir, reference_date, prefix)
+    model, _ = churn_model.load_model_once(spark, trained_model(spark, data_dir, reference_date, num_trees).uri)
+    return explain_predictions(service_table(spark, data_dir, "score_requests"), store, model, prefix)

@@ -9,15 +9,16 @@ a processing-time trigger runs the same job continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import model as churn_model
-from churnlens.operators.online import DEFAULT_PREFIX, STORE_SCHEMA
+from churnlens.operators.online import DEFAULT_PREFIX, decode_records
+from churnlens.operators.snapshot import build_snapshot
 from churnlens.plans.inputs import as_date, raw_tables, service_table
 from churnlens.plans.model_jobs import trained_model
-from churnlens.plans.serving_jobs import _fresh_store
+from churnlens.plans.serving_jobs import _fresh_store, publish_features
 from churnlens.operators.features import resolve_reference_date
 from churnlens.sources.raw import read_stream, table_path
-from churnlens.sources.storage import read_current
 from churnlens.schemas import RAW_SCHEMAS
 from churnlens.streaming import logs, predictions, refresh
 from churnlens.streaming.common import run_to_end
@@ -94,13 +95,30 @@ def stream_score_requests_job(spark: SparkSession, data_dir: str, reference_date
     return predictions.scored_requests(spark, out)
 
 
+def _refresh(spark: SparkSession, data_dir: str, reference_date, feeds: dict, prefix: str) -> DataFrame:
+    """The store published without the rows of ``feeds``, after these have arrived as streams."""
+    root = new_run_path(spark, "stream_refresh")
+    t = raw_tables(spark, data_dir)
+    known = {name: rows.where(F.lit(name not in feeds)) for name, rows in t.items()}
+    snapshot, r = build_snapshot(t["churn_labels"], t["members"], known["payment_txns"], known["user_logs"], reference_date)
+    base, _ = publish_features(spark, snapshot, f"{root}/store", prefix)
+    for name, feed in feeds.items():
+        arrivals = read_stream(spark, table_path(data_dir, name), RAW_SCHEMAS[name])
+        run_to_end(refresh.start_refresh(spark, feed, arrivals, r, root, f"{root}/{feed.name}/checkpoint", prefix))
+    return refresh.refreshed_store(spark, base, root)
+
+
 def stream_online_refresh_job(spark: SparkSession, data_dir: str, reference_date=None,
                               prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Online records refreshed for the users whose listening logs arrive, batch by batch."""
+    """Online records kept current for the users whose logs or payments arrive, batch by batch."""
     r = _reference_date(spark, data_dir, reference_date)
-    root = new_run_path(spark, "stream_online_refresh")
-    store_root, ck, state = f"{root}/store", f"{root}/checkpoint", f"{root}/state"
-    arrivals = read_stream(spark, table_path(data_dir, "user_logs"), RAW_SCHEMAS["user_logs"])
-    run_to_end(refresh.start_online_refresh(spark, arrivals, raw_tables(spark, data_dir), r, state, store_root,
-                                            ck, prefix))
-    return read_current(spark, store_root, STORE_SCHEMA)
+    return _refresh(spark, data_dir, r, {"user_logs": refresh.LISTENING, "payment_txns": refresh.PAYMENTS}, prefix)
+
+
+def stream_payment_refresh_job(spark: SparkSession, data_dir: str, reference_date="2025-05-31",
+                               prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The payment features of every online record, kept current as payments arrive."""
+    store = _refresh(spark, data_dir, as_date(reference_date), {"payment_txns": refresh.PAYMENTS}, prefix)
+    return decode_records(store, prefix, dated=True).select(
+        "msno", "snapshot_date", "listen_days_30d", "transaction_count", "service_months", "latest_is_auto_renew",
+        "had_cancel", "dominant_payment_method")

@@ -90,7 +90,7 @@ def compact_partials(spark: SparkSession, out_root: str, schema,
         return None
     root = _compacted_root(out_root)
     path = f"{root}/upto={upto}"
-    merged = merge(current.where(F.col("batch_id") <= upto).drop("batch_id")).withColumn(
+    merged = merge(current.where(F.col("batch_id") <= upto)).withColumn(
         "batch_id", F.lit(upto).cast("long"))
     merged.select(*[f.name for f in schema.fields]).write.mode("overwrite").parquet(path)
     move_pointer(spark, f"{root}/_current", path=path, upto=int(upto))

@@ -1,83 +1,95 @@
-"""Refreshing online feature records for users whose listening logs just arrived.
-
-Per run, the static part of each user's snapshot row (label, profile and
-payment features) is stored once. Per micro-batch, the batch's logs are
-reduced to per-user partial aggregates written under the batch id; then, for
-the users in the batch only, all their partials are merged into the ten
-listening features, joined to the static part, filled, encoded and upserted
-into the store. A batch never rescans the raw feeds, and a replayed batch
-rewrites the same partials and the same records.
+"""Refreshing online feature records as listening logs and payments arrive.
+
+Each feed is a stream of its own. A micro-batch is reduced to partial aggregates
+under its batch id; then, for the users in the batch only, all their partials are
+merged into the feed's features and written as changed entries. The store is the
+published base with the latest changes of each feed laid over it, so a batch rewrites
+neither the store nor the raw feeds, and a replayed batch replaces its own files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.features import (
-    date_literal,
     finish_log_features,
+    finish_payment_features,
     log_partials,
-    member_features,
     merge_log_partials,
-    transaction_features,
+    merge_payment_partials,
+    payment_partials,
 )
-from churnlens.operators.keys import key_set
-from churnlens.operators.online import DEFAULT_PREFIX, STORE_SCHEMA, encode_records, upsert
-from churnlens.operators.snapshot import fill_snapshot
-from churnlens.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from churnlens.sources.storage import publish_version, read_current, write_counted
-from churnlens.streaming.common import read_partials
+from churnlens.operators.keys import restrict_to
+from churnlens.operators.online import DEFAULT_PREFIX, STORE_SCHEMA, apply_changes, encode_changes
+from churnlens.streaming.common import compact_partials, read_partials
 from churnlens.streaming.logs import LOG_PARTIAL_SCHEMA
 
+PAYMENT_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("msno", T.StringType()), T.StructField("method", T.LongType()), T.StructField("rows", T.LongType()),
+    T.StructField("first_txn", T.DateType()), T.StructField("last_expire", T.DateType()),
+    T.StructField("cancel", T.IntegerType()), T.StructField("latest", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+CHANGE_SCHEMA = T.StructType([*STORE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
-def store_static_features(tables: dict[str, DataFrame], reference_date, path: str) -> None:
-    """Labelled users with profile and payment features (everything but the logs), stored once."""
-    r = date_literal(reference_date)
-    static = (tables["churn_labels"].select("msno", "is_churn")
-              .join(member_features(tables["members"]), "msno", "left")
-              .join(transaction_features(tables["payment_txns"], r), "msno", "left"))
-    write_counted(static, path)
 
+@dataclass(frozen=True)
+class Feed:
+    """How the rows of one feed become features: partials, their union, and the finished columns."""
 
-def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, reference_date, static_path: str,
-                  partials_root: str, store_root: str, prefix: str = DEFAULT_PREFIX) -> bool:
-    """Write the batch's log partials, then recompute and upsert the records of its users.
+    name: str
+    schema: T.StructType
+    reduce: Callable[[DataFrame, object], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame, object], DataFrame]
 
-    Returns whether any record was refreshed.
-    """
-    partials_root = partials_root.rstrip("/")
-    log_partials(batch, reference_date).write.mode("overwrite") \
-        .parquet(f"{partials_root}/batch_id={batch_id}")
-    users, small = key_set(batch, "msno")
-    if users.limit(1).count() == 0:
-        return False
-    mine = read_partials(spark, partials_root, LOG_PARTIAL_SCHEMA).drop("batch_id") \
-        .join(users, "msno", "left_semi")
-    logs = finish_log_features(merge_log_partials(mine), reference_date)
-    static = spark.read.parquet(static_path).join(users, "msno", "left_semi")
-    r = date_literal(reference_date)
-    rows = static.join(F.broadcast(logs) if small else logs, "msno", "left").select(
-        "msno", F.col("is_churn").cast("tinyint").alias("is_churn"), r.alias("snapshot_date"),
-        *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
-    records = encode_records(fill_snapshot(rows), prefix)
-    store = read_current(spark, store_root, STORE_SCHEMA)
-    publish_version(spark, upsert(store, records), store_root)
-    return True
-
-
-def start_online_refresh(spark: SparkSession, arrivals: DataFrame, tables: dict[str, DataFrame], reference_date,
-                         state_root: str, store_root: str, checkpoint: str, prefix: str = DEFAULT_PREFIX,
-                         available_now: bool = True):
-    """Start refreshing store records as log rows arrive (static features are stored first)."""
-    state_root = state_root.rstrip("/")
-    static_path = f"{state_root}/static"
-    store_static_features(tables, reference_date, static_path)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, batch, batch_id, reference_date, static_path, f"{state_root}/log_partials",
-                      store_root, prefix)
-
-    writer = arrivals.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
+
+LISTENING = Feed("listening", LOG_PARTIAL_SCHEMA, log_partials, merge_log_partials, finish_log_features)
+PAYMENTS = Feed("payments", PAYMENT_PARTIAL_SCHEMA, lambda rows, _: payment_partials(rows), merge_payment_partials,
+                finish_payment_features)
+
+
+def refresh_batch(spark: SparkSession, feed: Feed, batch: DataFrame, batch_id: int, reference_date, root: str,
+                  prefix: str = DEFAULT_PREFIX) -> None:
+    """Store the batch's partials, then the features of its users from everything seen so far."""
+    partials = f"{root}/{feed.name}/partials"
+    feed.reduce(batch, reference_date).write.mode("overwrite").parquet(f"{partials}/batch_id={batch_id}")
+    stored = read_partials(spark, partials, feed.schema)
+    mine = restrict_to(stored, stored.where(F.col("batch_id") == batch_id), "msno")
+    changes = encode_changes(feed.finish(feed.merge(mine), reference_date), prefix)
+    changes.write.mode("overwrite").parquet(f"{root}/{feed.name}/changes/batch_id={batch_id}")
+
+
+def start_refresh(spark: SparkSession, feed: Feed, arrivals: DataFrame, reference_date, root: str, checkpoint: str,
+                  prefix: str = DEFAULT_PREFIX, available_now: bool = True) -> StreamingQuery:
+    """Start keeping the features of ``feed`` current under ``root``, all at one reference date."""
+    writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: refresh_batch(spark, feed, batch, batch_id, reference_date, root.rstrip("/"), prefix))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("key").agg(F.max_by("fields", "batch_id").alias("fields"))
+
+
+def refreshed_store(spark: SparkSession, base: DataFrame, root: str) -> DataFrame:
+    """The published store ``base`` with the latest features of every feed refreshed under ``root``.
+
+    Users without a record in ``base`` get none.
+    """
+    for feed in (LISTENING, PAYMENTS):
+        base = apply_changes(base, _latest(read_partials(spark, f"{root.rstrip('/')}/{feed.name}/changes", CHANGE_SCHEMA)))
+    return base
+
+
+def compact_refresh(spark: SparkSession, feed: Feed, root: str) -> None:
+    """Merge what past batches wrote, so that later batches and readers open few files."""
+    compact_partials(spark, f"{root.rstrip('/')}/{feed.name}/partials", feed.schema, feed.merge)
+    compact_partials(spark, f"{root.rstrip('/')}/{feed.name}/changes", CHANGE_SCHEMA, _latest)
