@@ -63,6 +63,47 @@ def test_prediction_ids_are_fresh_and_reruns_append_nothing(spark):
     assert again.count() == 0
 
 
+def test_prediction_id_of_another_user_is_named(spark, tmp_path):
+    # Made-up rows: the log already holds the id of request 7, for somebody else.
+    preds = spark.createDataFrame([(7, "u1", True, 0.7)],
+                                  "request_id long, msno string, found boolean, churn_probability double")
+    reqs = spark.createDataFrame([(7, "u1", None)], "request_id long, msno string, request_source string")
+    log = spark.createDataFrame([(~7, "x")], "prediction_id long, msno string")
+    rows = predictions.new_log_rows(preds, reqs, log, dt.date(2025, 5, 31), "9", dt.datetime(2025, 6, 1))
+    with pytest.raises(ValueError, match="-8"):
+        log_jobs.append_predictions(spark, rows, log, str(tmp_path / "log"))
+
+
+def test_logging_the_same_requests_again_appends_nothing(spark, sf001, tmp_path):
+    path = str(tmp_path / "log")
+    first = log_jobs.prediction_log_append_job(spark, sf001, R, num_trees=3, log_path=path)
+    scored = serving_jobs.predict_requests_job(spark, sf001, R, num_trees=3)
+    assert first.count() == scored.where("found").select("request_id").distinct().count() > 0
+    assert log_jobs.prediction_log_append_job(spark, sf001, R, num_trees=3, log_path=path).count() == 0
+    assert spark.read.parquet(path).count() == first.count()
+
+
+def test_effects_are_score_differences(spark, sf001):
+    from churnlens.operators.explain import typical_values
+    from churnlens.operators.model import score
+    from churnlens.plans.model_jobs import trained_model
+
+    got = serving_jobs.explain_predictions_job(spark, sf001, R, num_trees=3).toPandas()
+    assert (got.groupby("request_id")["effect_rank"].agg(sorted).map(tuple) == tuple(range(1, 19))).all()
+    assert got["effect"].abs().max() > 0
+    strongest = got.loc[got["effect"].abs().idxmax()]
+    model = trained_model(spark, sf001, R, num_trees=3).model
+    typical = typical_values(model)
+    assert len(typical) == 18
+    same = [str(typical[f]) == v for f, v in zip(got["feature"], got["value"])]
+    assert any(same) and (got["effect"][same] == 0).all()
+    user = online.decode_records(serving_jobs.publish_online_features_job(spark, sf001, R)) \
+        .where(F.col("msno") == strongest["msno"])
+    changed = user.withColumn(strongest["feature"], F.lit(typical[strongest["feature"]]))
+    before, after = (score(model, rows).first()["churn_probability"] for rows in (user, changed))
+    assert before - after == pytest.approx(strongest["effect"], abs=1e-12)
+
+
 def test_history_rerun_gives_same_history(spark, sf001, tmp_path):
     root = str(tmp_path / "history")
     when = dt.datetime(2025, 6, 1)

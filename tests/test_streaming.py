@@ -108,25 +108,27 @@ def test_feedback_join_matches_batch_link(spark, sf001, tmp_path):
 
 
 def test_online_refresh_matches_full_publish(spark, sf001, chunks, tmp_path):
-    from churnlens.operators.online import encode_records, decode_records
+    """Logs arrive with a restart and a compaction in between, payments in one go."""
+    from churnlens.operators.online import decode_records, encode_records
     from churnlens.operators.snapshot import build_snapshot
     from churnlens.plans.inputs import raw_tables
-    from churnlens.sources.raw import read_stream
-    from churnlens.sources.storage import read_current
-    from churnlens.operators.online import STORE_SCHEMA
     from churnlens.schemas import RAW_SCHEMAS
+    from churnlens.sources.raw import read_stream, table_path
     from churnlens.streaming import refresh
 
-    source = tmp_path / "in"
-    tables = raw_tables(spark, sf001)
-    store_root, state, ck = str(tmp_path / "store"), str(tmp_path / "state"), str(tmp_path / "ck")
+    t = raw_tables(spark, sf001)
+    nothing = F.lit(False)
+    base, _ = build_snapshot(t["churn_labels"], t["members"], t["payment_txns"].where(nothing),
+                             t["user_logs"].where(nothing), R)
+    source, root = tmp_path / "in", str(tmp_path / "refresh")
     for upto in (2, 4):
         _feed(chunks, source, upto)
         arrivals = read_stream(spark, str(source), RAW_SCHEMAS["user_logs"], max_files_per_trigger=1)
-        run_to_end(refresh.start_online_refresh(spark, arrivals, tables, R, state, store_root, ck, "p:"))
-    got = decode_records(read_current(spark, store_root, STORE_SCHEMA), "p:")
-    snap, _ = build_snapshot(tables["churn_labels"], tables["members"], tables["payment_txns"],
-                             tables["user_logs"], R)
-    listeners = tables["user_logs"].select("msno").where("msno is not null").distinct()
-    expected = decode_records(encode_records(snap.join(listeners, "msno", "left_semi"), "p:"), "p:")
-    assert_same_rows(got, expected.toPandas())
+        run_to_end(refresh.start_refresh(spark, refresh.LISTENING, arrivals, R, root, f"{root}/logs_seen", "p:"))
+        if upto == 2:
+            refresh.compact_refresh(spark, refresh.LISTENING, root)
+    arrivals = read_stream(spark, table_path(sf001, "payment_txns"), RAW_SCHEMAS["payment_txns"])
+    run_to_end(refresh.start_refresh(spark, refresh.PAYMENTS, arrivals, R, root, f"{root}/payments_seen", "p:"))
+    got = decode_records(refresh.refreshed_store(spark, encode_records(base, "p:"), root), "p:")
+    snap, _ = build_snapshot(t["churn_labels"], t["members"], t["payment_txns"], t["user_logs"], R)
+    assert_same_rows(got, decode_records(encode_records(snap, "p:"), "p:").toPandas())
