@@ -13,13 +13,14 @@ from churnlens.plans import (
     ingest_jobs,
     log_jobs,
     model_jobs,
+    refresh_jobs,
     report_jobs,
     serving_jobs,
     snapshot_jobs,
     stream_jobs,
 )
 
-_MODULES = (snapshot_jobs, ingest_jobs, report_jobs, model_jobs, serving_jobs, log_jobs, stream_jobs)
+_MODULES = (snapshot_jobs, ingest_jobs, report_jobs, model_jobs, serving_jobs, log_jobs, stream_jobs, refresh_jobs)
 
 
 def jobs() -> dict:

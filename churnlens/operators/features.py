@@ -126,19 +126,20 @@ def window_pruned_logs(user_logs: DataFrame, reference_date) -> DataFrame:
     Counters matter only inside the 30-day window, while every row still
     counts for the latest listening date. The result is the union of every
     row's ``msno`` and ``date`` (counters NULL) and the window's rows with
-    their counters, selected by a text range on the raw ``YYYYMMDD`` column
-    that the Parquet reader pushes down. Sums see each window row once; the
+    their counters, selected by a range on the date column, ``YYYYMMDD`` text or
+    DATE, that the Parquet reader pushes down. Sums see each window row once; the
     latest date and the distinct-day bitmask are unaffected by the repeats.
     """
     if isinstance(reference_date, dt.datetime):
         reference_date = reference_date.date()
     if isinstance(reference_date, str):
         reference_date = dt.date.fromisoformat(reference_date)
-    if not isinstance(reference_date, dt.date) or dict(user_logs.dtypes).get("date") != "string":
-        return user_logs
-    hi = reference_date.strftime("%Y%m%d")
-    lo = (reference_date - dt.timedelta(days=WINDOW_30D - 1)).strftime("%Y%m%d")
     types = dict(user_logs.dtypes)
+    if not isinstance(reference_date, dt.date) or types.get("date") not in ("string", "date"):
+        return user_logs
+    lo, hi = reference_date - dt.timedelta(days=WINDOW_30D - 1), reference_date
+    if types["date"] == "string":
+        lo, hi = lo.strftime("%Y%m%d"), hi.strftime("%Y%m%d")
     dates_only = user_logs.select(
         "msno", "date", *[F.lit(None).cast(types[c]).alias(c) for c in user_logs.columns
                           if c not in ("msno", "date")])

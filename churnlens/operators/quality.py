@@ -92,6 +92,17 @@ def date_parse_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column of each table: its rows, NULLs and distinct other values."""
+    return _union([
+        df.agg(F.array(*[F.struct(
+            F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(c).isNull()).alias("missing"), F.count_distinct(c).alias("distinct_values"),
+        ) for c in df.columns]).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+        for name, df in tables.items()
+    ])
+
+
 def label_member_preview(labels: DataFrame, members: DataFrame, limit: int = 10) -> DataFrame:
     """The first ``limit`` label rows left-joined to member cities, by msno, label, city.
 

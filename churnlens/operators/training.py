@@ -6,7 +6,7 @@ import logging
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,38 +48,53 @@ def min_leaf_rows(churn_rate: float, min_child_weight: float = 1.0) -> int:
     return max(1, math.ceil(min_child_weight / h))
 
 
-def _evaluate(model: PipelineModel, rows: DataFrame) -> tuple[float | None, float]:
+def evaluate(model: Model, rows: DataFrame) -> tuple[float | None, float]:
+    """AUC and log loss on labelled rows."""
     scored = score(model, rows, keep=("is_churn",))
     auc = metrics.roc_auc(scored).first()["auc"]
     loss = metrics.log_loss(scored).first()["logloss"]
     return auc, loss
 
 
-def train_churn_model(spark: SparkSession, snapshot: DataFrame, model_path: str, seed: int = 42,
-                      **gbt_overrides) -> TrainedModel:
-    """Fit on the train part, evaluate on validation and test, save under ``model_path``.
+def labelled_split(snapshot: DataFrame, seed: int = 42) -> DataFrame:
+    """Labelled rows with their part, stored in the shared checkpoint folder so that all parts stay as dealt.
 
-    Refuses an empty labelled snapshot. The split is checkpointed to the
-    shared checkpoint folder so the three parts are read from stable data.
+    Refuses a snapshot without labelled rows.
     """
     labelled = training_frame(snapshot)
     if labelled.isEmpty():
         raise ValueError("the snapshot has no labelled rows; build the feature snapshot first")
-    split = stratified_split(labelled.select(*SNAPSHOT_COLUMNS), seed=seed).checkpoint(eager=True)
-    train = with_label(split.where(F.col("split") == TRAIN))
-    valid = with_label(split.where(F.col("split") == VALID))
-    test = with_label(split.where(F.col("split") == TEST))
+    return stratified_split(labelled.select(*SNAPSHOT_COLUMNS), seed=seed).checkpoint(eager=True)
+
+
+def part_of(split: DataFrame, part: str) -> DataFrame:
+    return with_label(split.where(F.col("split") == part))
+
+
+def part_sizes(split: DataFrame) -> dict[str, int]:
+    """``train_rows``, ``valid_rows`` and ``test_rows``."""
+    sizes = {r["split"]: int(r["n"]) for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {"train_rows": sizes.get(TRAIN, 0), "valid_rows": sizes.get(VALID, 0), "test_rows": sizes.get(TEST, 0)}
+
+
+def boosting_params(train: DataFrame, seed: int = 42, **overrides) -> dict:
+    """The classifier's settings for this training part."""
     rate = train.agg(F.avg(LABEL)).first()[0] or 0.0
-    params = {**GBT_PARAMS, "seed": seed, "minInstancesPerNode": min_leaf_rows(rate), **gbt_overrides}
+    return {**GBT_PARAMS, "seed": seed, "minInstancesPerNode": min_leaf_rows(rate), **overrides}
+
+
+def train_churn_model(spark: SparkSession, snapshot: DataFrame, model_path: str, seed: int = 42,
+                      **gbt_overrides) -> TrainedModel:
+    """Fit on the train part, evaluate on validation and test, save under ``model_path``."""
+    split = labelled_split(snapshot, seed)
+    train = part_of(split, TRAIN)
+    params = boosting_params(train, seed, **gbt_overrides)
     model = churn_pipeline(**params).fit(train)
     uri = save_model(spark, model, model_path, snapshot.select(*MODEL_FEATURES).schema)
-    valid_auc, valid_loss = _evaluate(model, valid)
-    test_auc, test_loss = _evaluate(model, test)
-    sizes = {r["split"]: int(r["n"]) for r in split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    valid_auc, valid_loss = evaluate(model, part_of(split, VALID))
+    test_auc, test_loss = evaluate(model, part_of(split, TEST))
     result = {
-        "train_rows": sizes.get(TRAIN, 0),
-        "valid_rows": sizes.get(VALID, 0),
-        "test_rows": sizes.get(TEST, 0),
+        **part_sizes(split),
         "feature_count": len(MODEL_FEATURES),
         "valid_auc": valid_auc,
         "valid_logloss": valid_loss,
@@ -139,7 +154,7 @@ def validation_curve(trained: TrainedModel) -> list[tuple[int, float]]:
     Spark evaluates every prefix of the ensemble in one distributed pass; its
     logistic loss is twice the usual log loss, hence the halving.
     """
-    valid = with_label(trained.split.where(F.col("split") == VALID))
+    valid = part_of(trained.split, VALID)
     losses = boosting_model(trained.model).evaluateEachIteration(feature_rows(trained.model, valid))
     return [(i + 1, float(v) / 2.0) for i, v in enumerate(losses)]
 
@@ -147,8 +162,8 @@ def validation_curve(trained: TrainedModel) -> list[tuple[int, float]]:
 def fit_summary(trained: TrainedModel) -> dict:
     """Trees, depth, vector length, training rows and training AUC of the fitted model."""
     gbt = boosting_model(trained.model)
-    train = with_label(trained.split.where(F.col("split") == TRAIN))
-    auc, _ = _evaluate(trained.model, train)
+    train = part_of(trained.split, TRAIN)
+    auc, _ = evaluate(trained.model, train)
     return {
         "trees": len(gbt.trees),
         "max_depth": int(gbt.getMaxDepth()),

@@ -9,10 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import impute, model as churn_model, training
+from churnlens.operators import impute, model as churn_model, registry, training
 from churnlens.plans.inputs import stored_snapshot, stored_unfilled_labelled
 from churnlens.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from churnlens.sources.storage import current_pointer, move_pointer
 from churnlens.workspace import checkpoint_root, new_run_path, workspace_root
 
 _lock = threading.Lock()
@@ -28,8 +27,8 @@ def new_model_path(spark: SparkSession, name: str = "churn_gbt") -> str:
 
 def current_model_path(spark: SparkSession, name: str = "churn_gbt") -> str | None:
     """Where the version trained last is saved, in this session or an earlier one."""
-    current = current_pointer(spark, f"{workspace_root(spark)}/models/{name}_current")
-    return current["path"] if current else None
+    current = registry.production_version(spark, f"{workspace_root(spark)}/models/{name}_registry")
+    return current["model_uri"] if current else None
 
 
 def trained_model(spark: SparkSession, data_dir: str, reference_date=None, num_trees: int = 250,
@@ -42,7 +41,7 @@ def trained_model(spark: SparkSession, data_dir: str, reference_date=None, num_t
     if hit is not None:
         return hit
     trained = training.train_churn_model(spark, snap, new_model_path(spark, name), maxIter=num_trees)
-    move_pointer(spark, f"{workspace_root(spark)}/models/{name}_current", path=trained.uri)
+    registry.register_version(spark, f"{workspace_root(spark)}/models/{name}_registry", trained, r)
     with _lock:
         _trained[key] = trained
     return trained

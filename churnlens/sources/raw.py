@@ -8,8 +8,11 @@ from pyspark.sql import types as T
 
 from churnlens.schemas import NUMBER_TEXT, RAW_SCHEMAS, RAW_TABLES, SERVICE_SCHEMAS
 
-# Text tokens that mean "missing" in CSV exports of the feeds.
-CSV_NULL_TOKENS = ("", "NA", "NaN", "nan", "null", "NULL", "None", "N/A", "n/a", "<NA>")
+# Texts that mean "missing" in CSV exports of the feeds.
+CSV_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+    "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -21,28 +24,20 @@ def read_feed(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     """Read one raw feed with its declared schema.
 
     Parquet is read with the schema directly. CSV is read by header name as
-    text, missing-value tokens become NULL and each column is cast leniently to
-    its declared type (YYYYMMDD dates stay text; parsing happens at ingestion).
-    A missing path fails the job.
+    text: texts that mean missing become NULL in every column, all other text is kept
+    as it is, and each number is cast leniently to its declared type. The listening
+    counters of CSV feeds are decimals (YYYYMMDD dates stay text; parsing happens at
+    ingestion). A missing path fails the job.
     """
-    schema = RAW_SCHEMAS[table]
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported feed format: {fmt}")
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    missing = [f.name for f in schema.fields if f.name not in text.columns]
-    if missing:
-        raise ValueError(f"{path}: missing columns {missing}")
-    cols = []
-    for f in schema.fields:
-        raw = F.col(f"`{f.name}`")
-        if f.name == "msno":
-            cols.append(raw.alias(f.name))
-            continue
-        cleaned = F.when(~raw.isin(*CSV_NULL_TOKENS), raw)
-        cols.append(_lenient(cleaned, f.dataType).alias(f.name))
-    return text.select(*cols)
+    text = read_feed_text(spark, path, table)
+    return text.select(*[
+        _lenient(F.when(~F.col(f.name).isin(*CSV_NULL_TOKENS), F.col(f.name)),
+                 T.DoubleType() if isinstance(f.dataType, T.IntegerType) else f.dataType).alias(f.name)
+        for f in RAW_SCHEMAS[table].fields])
 
 
 def _lenient(text: Column, kind: T.DataType) -> Column:
@@ -60,10 +55,11 @@ def read_feed_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A CSV feed exactly as written: every declared column as text, by header name.
 
     Only an empty field is missing; tokens such as ``NA`` stay text so that a
-    strict load can reject them.
+    strict load can reject them. Quoted text may hold commas, doubled quotes and line
+    breaks. A file is therefore read by one task: deliver a large feed as many files.
     """
     schema = RAW_SCHEMAS[table]
-    text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    text = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"')
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")

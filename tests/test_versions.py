@@ -54,7 +54,7 @@ def test_counters_written_as_decimals(spark, tmp_path):
     header = "msno,date,num_25,num_50,num_75,num_985,num_100,num_unq,total_secs"
     (tmp_path / "logs.csv").write_text(f"{header}\nu,20250401,3.0,4,5f,1.5,NA,-2,7.25\n")
     row = read_feed(spark, str(tmp_path / "logs.csv"), "user_logs", "csv").first()
-    assert list(row)[2:] == [3, 4, None, None, None, -2, 7.25]
+    assert list(row)[2:] == [3, 4, None, 1.5, None, -2, 7.25]
 
 
 def test_text_with_a_type_suffix_is_no_number(spark):
