@@ -101,7 +101,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = fold_is("doc_id", 5, 0)
     model = toxicity.learn_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of("text", model).alias("score"))
+    scored = toxicity.toxicity_scores(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

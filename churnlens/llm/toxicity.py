@@ -6,238 +6,192 @@ shared distribution, built from the continuation counts of both classes: a rare
 expression tells them nothing apart. A word's evidence is the difference of its
 two log-likelihoods. A text is judged by its strongest word, per word and per
 letter, and by its mean over all words; a logistic curve turns these into a score.
+
+The models are a table and may grow with the labelled texts. Each distinct word of the
+texts to score is looked up in it once, and the texts are then joined to their words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.chunk_tokens import split_at_spaces
-from churnlens.llm.columns import id_and_text, text_slices
-from churnlens.llm.letters import lower_letters
+from churnlens.llm.columns import id_and_text
+from churnlens.workspace import new_run_path
 
 #: Letters of an n-gram: the one predicted and those before it.
 ORDER = 5
 DISCOUNT = 0.75
-FEATURES = 3
-#: Text analysed at once: each letter of a distinct word takes about a hundred bytes meanwhile.
-SLICE_BYTES = 4 << 20
+FEATURES = ["strongest", "densest", "mean"]
+#: Evidence is kept in whole parts of this size, so that sums don't depend on the order of rows.
+UNIT = 1e-6
 #: Penalty on the squared weights of the logistic curve, so that separable examples give finite ones.
 RIDGE = 1.0
+#: Words sent to all tasks at most, the frequent ones; the others are joined by shuffle.
+BROADCAST_WORDS = 1_000_000
 
 
 @dataclass
-class Grams:
-    """Every letter of some parts of text with the ones before it in its word.
+class ToxicityModel:
+    """``grams`` holds ``(before, unknown, known)`` for the letters before a predicted one.
 
-    ``letters`` has ``ORDER`` columns, the predicted letter last, 0 before the start of
-    the word. A word ends with a space, which is predicted too.
+    ``known`` maps each letter seen there to its evidence, ``unknown`` is that of all others.
+    ``weights`` are the intercept and the slopes of the logistic curve.
     """
 
-    letters: np.ndarray
-    word: np.ndarray
-    part_of_word: np.ndarray
-
-    @staticmethod
-    def of(parts: list[str]) -> Grams:
-        points = np.frombuffer(("\n".join(parts) + "\n").encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        letters = lower_letters()[points]
-        ends_part = np.cumsum(points == 10)
-        if int(ends_part[-1]) != len(parts):
-            raise ValueError("parts must not hold line breaks")
-        blank = letters == 32
-        inside = np.flatnonzero(~blank | np.concatenate([[False], ~blank[:-1]]))
-        letters, blank = letters[inside], blank[inside]
-        word = np.cumsum(blank) - blank
-        first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]])) if len(word) else np.empty(0, np.int64)
-        place = np.arange(len(word)) - first[word]
-        columns = np.zeros((len(word), ORDER), dtype=np.uint32)
-        for back in range(ORDER):
-            seen = place >= back
-            columns[seen, ORDER - 1 - back] = letters[np.flatnonzero(seen) - back]
-        part = (ends_part - (points == 10))[inside]
-        return Grams(columns, word, part[first])
-
-
-def gram_keys(letters: np.ndarray) -> np.ndarray:
-    """64 bits for each row of letters."""
-    key = np.zeros(len(letters), dtype=np.uint64)
-    for column in letters.T:
-        key = (key ^ column) * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(29)
-    return key
+    grams: DataFrame
+    weights: np.ndarray
 
 
-@dataclass
-class ToxicityModel:
-    """Evidence for each known n-gram, and for unknown ones by the letters before them."""
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), F.lit(0))
 
-    keys: np.ndarray
-    evidence: np.ndarray
-    before_keys: np.ndarray
-    before_evidence: np.ndarray
-    weights: np.ndarray
 
-    def word_evidence(self, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
-        """For each word the difference of its log-likelihoods, and its letters."""
-        found = _look_up(self.before_keys, self.before_evidence, gram_keys(grams.letters[:, :-1]))
-        found = _look_up(self.keys, self.evidence, gram_keys(grams.letters), found)
-        return np.bincount(grams.word, found), np.bincount(grams.word)
-
-    def features(self, texts: pa.Array) -> np.ndarray:
-        """For each text: the strongest word, the strongest per letter, and the mean per word."""
-        parts, words = split_at_spaces(pc.replace_substring(texts, "\n", " "))
-        grams = Grams.of(words)
-        evidence, letters = self.word_evidence(grams)
-        total, count = (np.bincount(grams.part_of_word, w, len(words)) for w in (evidence, np.ones(len(evidence))))
-        most, dense = np.zeros(len(words)), np.zeros(len(words))
-        np.maximum.at(most, grams.part_of_word, evidence)
-        np.maximum.at(dense, grams.part_of_word, evidence / letters)
-        starts = parts.offsets[:-1]
-        mean = np.add.reduceat(total[parts.codes], starts) / np.maximum(1, np.add.reduceat(count[parts.codes], starts))
-        return np.stack([np.maximum.reduceat(most[parts.codes], starts),
-                         np.maximum.reduceat(dense[parts.codes], starts), mean], axis=1)
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights[1:] + self.weights[0], -500, 500)))
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default=0.0) -> np.ndarray:
-    if not len(keys):
-        return np.zeros(len(wanted)) + default
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
-
-
-def kneser_ney_evidence(letters: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> ToxicityModel:
-    """Both models from the counts of distinct n-grams in each class, as one table of differences."""
-    names = list(range(ORDER))
-    table = pd.DataFrame(letters, columns=names)
-    shared = _continuation(table)
-    before = names[:-1]
-    sides, backoffs = [], []
-    for n in (toxic, ordinary):
-        counts = pd.Series(n.astype(float))
-        groups = [table[c] for c in before]
-        total = counts.groupby(groups).transform("sum")
-        kinds = (counts > 0).groupby(groups).transform("sum")
-        backoff = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        sides.append(np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1) + backoff * shared)
-        backoffs.append(backoff)
-    evidence = np.log(sides[0] / sides[1]).to_numpy()
-    table["before"] = np.log(backoffs[0] / backoffs[1])
-    contexts = table.drop_duplicates(before)
-    return ToxicityModel(*_sorted(gram_keys(letters), evidence),
-                         *_sorted(gram_keys(contexts[before].to_numpy(np.uint32)), contexts["before"].to_numpy()),
-                         np.zeros(FEATURES + 1))
-
-
-def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    return keys[order], values[order]
-
-
-def _continuation(table: pd.DataFrame) -> np.ndarray:
-    """How likely each n-gram's last letter follows the letters before it but the first.
+def _stored(table: DataFrame) -> DataFrame:
+    """The table written out and read again; Parquet takes a fraction of a checkpoint's space."""
+    path = new_run_path(table.sparkSession, "toxicity")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _grams(word: Column) -> Column:
+    """The n-grams of a word, whose start and end are spaces."""
+    padded = F.concat(F.lit(" " * (ORDER - 1)), word, F.lit(" "))
+    return F.regexp_extract_all(padded, F.lit(f"(?=(.{{{ORDER}}}))."), F.lit(1))
+
+
+def _but_last(letters: str, count: int) -> Column:
+    return F.substring(letters, 1, count - 1)
+
+
+def _continuation(grams: DataFrame) -> DataFrame:
+    """``(short, shared)``: how likely the last letter of each n-gram follows the letters before it but the first.
 
     Counts at each shorter length are the number of different letters in front.
     """
-    below = np.full(len(table), 1.0 / max(1, table[ORDER - 1].nunique()))
-    for start in range(ORDER - 1, 0, -1):
-        short = list(range(start, ORDER))
-        kinds = table[[start - 1, *short]].drop_duplicates().groupby(short, as_index=False).size()
-        if len(short) > 1:
-            by_before = kinds.groupby(short[:-1])["size"]
-            kinds["total"], kinds["different"] = by_before.transform("sum"), by_before.transform("count")
+    sizes, longer = {}, grams.select(F.col("gram").alias("short"))
+    for count in range(ORDER - 1, 0, -1):
+        longer = longer.groupBy(F.substring("short", -count, count).alias("short")).agg(F.count("*").alias("size"))
+        sizes[count] = longer
+    below = None
+    for count in range(1, ORDER):
+        same_before = Window.partitionBy(_but_last("short", count))
+        rows = sizes[count].select("short", "size", F.sum("size").over(same_before).alias("total"),
+                                   F.count("*").over(same_before).alias("different"))
+        if below is None:
+            rows = rows.withColumn("shared", 1 / F.col("different"))
         else:
-            kinds["total"], kinds["different"] = kinds["size"].sum(), len(kinds)
-        row = table[short].merge(kinds, on=short, how="left")
-        below = (np.maximum(row["size"] - DISCOUNT, 0) + DISCOUNT * row["different"] * below) / row["total"]
-        below = below.to_numpy()
+            rows = rows.withColumn("end", F.substring("short", 1 - count, count - 1)).join(
+                below.withColumnRenamed("short", "end"), "end")
+        below = rows.select("short", ((F.greatest(F.col("size") - DISCOUNT, F.lit(0.0))
+                                       + DISCOUNT * F.col("different") * F.col("shared")) / F.col("total")).alias("shared"))
     return below
 
 
-def learn_model(docs: DataFrame, labels: DataFrame, examples: int = 5000, max_grams: int = 1_000_000,
+def kneser_ney_evidence(words: DataFrame) -> DataFrame:
+    """Both models as one table of differences, from ``(word, in_toxic, in_ordinary)``."""
+    grams = _stored(words.select(F.explode(_grams(F.col("word"))).alias("gram"), "in_toxic", "in_ordinary")
+                    .groupBy("gram").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_ordinary").alias("in_ordinary")))
+    same_before = Window.partitionBy("before")
+    table = grams.withColumn("before", _but_last("gram", ORDER))
+    for n in ("in_toxic", "in_ordinary"):
+        total, kinds = F.sum(n).over(same_before), F.sum((F.col(n) > 0).cast("long")).over(same_before)
+        table = (table.withColumn(f"total_{n}", F.greatest(total, F.lit(1)))
+                 .withColumn(f"backoff_{n}", F.when(total > 0, DISCOUNT * kinds / total).otherwise(1.0)))
+    table = table.withColumn("short", F.substring("gram", 1 - ORDER, ORDER - 1)).join(_continuation(grams), "short")
+    toxic, ordinary = (F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) / F.col(f"total_{n}") + F.col(f"backoff_{n}") * F.col("shared")
+                       for n in ("in_toxic", "in_ordinary"))
+    unknown = F.round(F.log(F.col("backoff_in_toxic") / F.col("backoff_in_ordinary")) / UNIT).cast("long")
+    known = F.round(F.log(toxic / ordinary) / UNIT).cast("long")
+    letter = F.struct(F.substring("gram", ORDER, 1), known.cast("int"))
+    return _stored(table.groupBy("before").agg(F.max(unknown.cast("int")).alias("unknown"),
+                                               F.map_from_entries(F.collect_list(letter)).alias("known")))
+
+
+def text_features(texts: DataFrame, grams: DataFrame) -> DataFrame:
+    """Every row of ``texts`` with the three features in place of its column ``text``."""
+    counted = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    evidence = F.coalesce(F.try_element_at("known", F.substring("gram", ORDER, 1)), F.col("unknown"), F.lit(0))
+    words = _stored(counted.select("word", "n", F.explode(_grams(F.col("word"))).alias("gram"))
+                    .join(grams, _but_last("gram", ORDER) == F.col("before"), "left")
+                    .groupBy("word", "n").agg(F.sum(evidence).alias("evidence"))
+                    .withColumn("density", F.col("evidence") / (F.length("word") + 1)))
+    doublings = F.floor(F.log2("n"))
+    least, sent = 0, 0
+    for row in words.groupBy(doublings.alias("doublings")).count().orderBy(F.desc("doublings")).collect():
+        sent += row["count"]
+        if sent > BROADCAST_WORDS:
+            least = row.doublings + 1
+            break
+    frequent = doublings >= least
+    ids = ["_row", *(c for c in texts.columns if c != "text")]
+    found = [F.max("evidence").alias("strongest"), F.max("density").alias("densest"), F.sum("evidence").alias("sum")]
+    placed = (texts.withColumn("_row", F.monotonically_increasing_id())
+              .select(*ids, F.explode_outer(_words(F.col("text"))).alias("word"))
+              .join(F.broadcast(words.where(frequent).drop("n")), "word", "left"))
+    if not least:
+        rows = placed.groupBy(*ids).agg(*found, F.count("word").alias("words"))
+    else:
+        rare = F.when(F.col("evidence").isNull(), F.col("word")).alias("rare")
+        parts = _stored(placed.groupBy(*ids, rare).agg(*found, F.count("word").alias("words")))
+        others = (parts.where("rare is not null").select(*ids, F.col("rare").alias("word"), "words")
+                  .join(words.where(~frequent), "word")
+                  .select(*ids, F.col("evidence").alias("strongest"), F.col("density").alias("densest"),
+                          (F.col("evidence") * F.col("words")).alias("sum"), "words"))
+        rows = parts.where("rare is null").drop("rare").unionByName(others).groupBy(*ids).agg(
+            *(F.max(c).alias(c) for c in ("strongest", "densest")), *(F.sum(c).alias(c) for c in ("sum", "words")))
+    values = {"strongest": F.greatest("strongest", F.lit(0)), "densest": F.greatest("densest", F.lit(0.0)),
+              "mean": F.coalesce("sum", F.lit(0)) / F.greatest("words", F.lit(1))}
+    return rows.select(*ids[1:], *((values[c] * UNIT).alias(c) for c in FEATURES))
+
+
+def learn_model(docs: DataFrame, labels: DataFrame, examples: int = 5000,
                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel | None:
-    """Fit the models and the curve on a bounded sample of labelled documents.
+    """Learn the models from all documents with a label of 0 or 1, and fit the curve.
 
-    At most ``examples`` toxic documents and as many ordinary ones train the models,
-    and ``2 * examples`` others, in their natural mix, the curve. All are chosen by a
-    hash of their id. ``max_grams`` bounds what comes to the driver; the least frequent
-    n-grams beyond it are left to the shared backoff. Null labels are ignored. Without
-    examples of both classes there is no model.
+    The curve has four weights and is fitted on about ``examples`` documents of each class
+    at most, weighted to their natural mix. They come from a quarter of the documents, and
+    the models that judge them are learnt from the others. Where either part lacks a class,
+    there is no model.
     """
-    known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).dropna()
-    for_curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
+    known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    labelled = id_and_text(docs, id_col, text_col).join(known, "doc_id").withColumn(
+        "apart", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0)
+    sizes = {(r.toxic, r.apart): r["count"] for r in labelled.groupBy("toxic", "apart").count().collect()}
+    if len(sizes) < 4:
+        return None
+    sides = [F.count(F.when(F.col("toxic") == label, 1)).alias(name) for label, name in ((1, "in_toxic"), (0, "in_ordinary"))]
+    words = _stored(labelled.select("toxic", "apart", F.explode(_words(F.col("text"))).alias("word"))
+                    .groupBy("word", "apart").agg(*sides))
+    grams, judges = kneser_ney_evidence(words), kneser_ney_evidence(words.where("not apart"))
+    each = {label: sizes[label, True] for label in (0, 1)}
+    place = F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1 << 30)) / (1 << 30)
+    chosen = labelled.where(F.col("apart") & (place < F.when(F.col("toxic") == 1, examples / each[1]).otherwise(examples / each[0])))
+    rows = text_features(_stored(chosen.select("toxic", "text")), judges).toPandas()
+    return ToxicityModel(grams, _fit_curve(rows, each))
 
-    def some(rows: DataFrame, count: int, curve: bool) -> DataFrame:
-        return rows.orderBy(F.xxhash64("doc_id"), "toxic").limit(count).withColumn("curve", F.lit(curve))
 
-    toxic, ordinary = (known.where(~for_curve & (F.col("toxic") == label)) for label in (1, 0))
-    each = min(examples, toxic.count(), ordinary.count())
-    if not each:
-        return None
-    chosen = some(toxic, each, False).unionByName(some(ordinary, each, False)) \
-        .unionByName(some(known.where(for_curve), 2 * examples, True))
-    texts = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id").drop("doc_id").checkpoint()
-    letters = [f"letter{k}" for k in range(ORDER)]
-    counted = texts.where("not curve").select("text", "toxic").mapInArrow(
-        _count_grams, ", ".join(f"{c} int" for c in letters) + ", toxic int, n long")
-    sides = [F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0)).alias(name)
-             for label, name in ((1, "in_toxic"), (0, "in_ordinary"))]
-    grams = (counted.groupBy(*letters).agg(*sides).orderBy(F.desc(F.col("in_toxic") + F.col("in_ordinary")), *letters)
-             .limit(max_grams).toPandas())
-    model = kneser_ney_evidence(grams[letters].to_numpy(np.uint32), grams["in_toxic"].to_numpy(),
-                                grams["in_ordinary"].to_numpy())
-    return replace(model, weights=_fit_curve(texts.where("curve").select("text", "toxic"), model))
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each class of documents in a slice has each n-gram."""
-    for batch in batches:
-        for part in text_slices(batch, limit=SLICE_BYTES):
-            labels = part.column("toxic").to_numpy()
-            for label in np.unique(labels).tolist():
-                texts = part.column("text").filter(pa.array(labels == label))
-                parts, words = split_at_spaces(pc.replace_substring(texts, "\n", " "))
-                grams = Grams.of(words)
-                times = np.bincount(parts.codes, minlength=len(words))[grams.part_of_word][grams.word]
-                distinct, at = np.unique(grams.letters, axis=0, return_inverse=True)
-                n = np.bincount(at.ravel(), times, len(distinct)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c.astype(np.int32)) for c in distinct.T),
-                     pa.array(np.full(len(distinct), label, np.int32)), pa.array(n)],
-                    [*(f"letter{k}" for k in range(ORDER)), "toxic", "n"])
-
-
-def _fit_curve(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
-    """Intercept and weights of a ridge-penalised logistic regression, by Newton steps."""
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, limit=SLICE_BYTES):
-                found = model.features(part.column("text"))
-                yield pa.RecordBatch.from_arrays([part.column("toxic"), *(pa.array(c) for c in found.T)],
-                                                 ["toxic", *(f"x{k}" for k in range(FEATURES))])
-
-    rows = examples.mapInArrow(features, "toxic int, " + ", ".join(f"x{k} double" for k in range(FEATURES))).toPandas()
-    weights = np.zeros(FEATURES + 1)
-    if not len(rows):
-        return weights
-    x, y = rows.iloc[:, 1:].to_numpy(), rows["toxic"].to_numpy()
+def _fit_curve(rows: pd.DataFrame, each: dict[int, int]) -> np.ndarray:
+    """Intercept and weights of a ridge-penalised logistic regression, by Newton steps.
+
+    ``each`` has the number of documents that the rows of each class stand for.
+    """
+    rows = rows.sort_values(["toxic", *FEATURES])
+    x, y = rows[FEATURES].to_numpy(float), rows["toxic"].to_numpy()
+    stands_for = rows["toxic"].map(pd.Series(each) / rows["toxic"].value_counts()).to_numpy(float)
+    stands_for /= stands_for.mean()
     centre, spread = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-9)
     design = np.column_stack([np.ones(len(x)), (x - centre) / spread])
-    penalty = np.diag([1e-6, *[RIDGE] * FEATURES])
+    penalty = np.diag([1e-6, *[RIDGE] * len(FEATURES)])
+    weights = np.zeros(len(FEATURES) + 1)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        step = np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, design.T @ (y - p) - penalty @ weights)
+        step = np.linalg.solve(design.T * (stands_for * p * (1 - p)) @ design + penalty,
+                               design.T @ (stands_for * (y - p)) - penalty @ weights)
         weights += step
         if np.abs(step).max() < 1e-8:
             break
@@ -245,22 +199,26 @@ def _fit_curve(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
     return np.concatenate([[weights[0] - slopes @ centre], slopes])
 
 
-def toxicity_of(text: Column | str, model: ToxicityModel | None) -> Column:
-    """A score from 0 to 1 for a column of whole texts, higher where label 1 is likelier.
+def toxicity_scores(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:
+    """Every row with a ``score`` from 0 to 1 in place of its text, higher where label 1 is likelier.
 
     Null texts count as empty, and an empty text scores as one without any evidence.
     Without a model every score is 0.
     """
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        if model is None:
-            return pa.array(np.zeros(len(texts)))
-        texts = pa.record_batch([pc.fill_null(texts, "")], ["text"])
-        return pa.array(np.concatenate([model.scores(part.column("text")) for part in text_slices(texts, limit=SLICE_BYTES)]))
-
-    return score(text)
+    if model is None:
+        return docs.drop(text_col).withColumn("score", F.lit(0.0))
+    others = [c for c in docs.columns if c != text_col]
+    texts = docs.select(*others, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    intercept, *slopes = model.weights.tolist()
+    power = sum((F.col(c) * w for c, w in zip(FEATURES, slopes, strict=True)), F.lit(intercept))
+    return text_features(texts, model.grams).select(*others, (1 / (1 + F.exp(-power))).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
     """The documents that score below ``threshold``, with all their columns."""
-    return docs.where(toxicity_of(text_col, model) < threshold)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keys = [F.xxhash64(text), F.xxhash64(F.lit(1), text)]
+    texts = docs.select(keys[0].alias("key"), keys[1].alias("key2"), text.alias("text"))
+    toxic = toxicity_scores(texts, model).where(F.col("score") >= threshold).select("key", "key2").distinct().checkpoint()
+    toxic = F.broadcast(toxic) if toxic.count() <= BROADCAST_WORDS else toxic
+    return docs.join(toxic, (keys[0] == toxic["key"]) & (keys[1] == toxic["key2"]), "left_anti")

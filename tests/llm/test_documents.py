@@ -144,11 +144,28 @@ def test_toxicity_learns_inflected_words(spark):
     docs = documents(spark, [text(i % 4 == 0) for i in range(400)])
     model = toxicity.learn_model(docs, labels)
     new = documents(spark, [text(True), text(False), None, ""])
-    scores = [r[1] for r in sorted(new.select("doc_id", toxicity.toxicity_of("text", model)).collect())]
+    scores = [r[1] for r in sorted(toxicity.toxicity_scores(new.select("doc_id", "text"), model).collect())]
     assert scores[0] >= 0.5 > max(scores[1:])
     assert toxicity.learn_model(docs, labels.where("toxic = 0")) is None
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    """Each made-up insult stands in one document only, and few documents are examples for the curve."""
+    rng = random.Random(7)
+    plain = ["river", "stone", "light", "garden", "winter", "music", "paper", "window", "market", "silver"]
+    insults = ["".join(rng.choice("bcdfghjklmnpqrstvwxz") for _ in range(9)) for _ in range(40)]
+    texts = [" ".join(rng.choices(plain, k=20) + insults[i:i + 1]) for i in range(200)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, int(i < len(insults))) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.learn_model(docs, labels, examples=10)
+    unseen = ["".join(rng.choice("bcdfghjklmnpqrstvwxz") for _ in range(9)) for _ in range(40)]
+    new = documents(spark, [f"{word} river" for word in insults + unseen]).select("doc_id", "text")
+    features = sorted(toxicity.text_features(new, model.grams).collect())
+    assert min(r.strongest for r in features[:40]) > max(r.strongest for r in features[40:])
+    monkeypatch.setattr(toxicity, "BROADCAST_WORDS", 5)
+    assert sorted(toxicity.text_features(new, model.grams).collect()) == features
+
+
 def test_personal_data_and_revealing_terms(spark):
     """Addresses and numbers here belong to nobody; the nickname only stands beside one of them."""
     mail = "zed@example.org"
