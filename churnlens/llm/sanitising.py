@@ -49,7 +49,7 @@ KINDS = (
 )
 TERM = "term"
 SPAN = "array<struct<start:int,kind:int,end:int>>"
-WORD = r"\p{L}{4,}+"
+WORD = r"\p{L}++"
 #: Holds a document's terms while they are joined to its other columns.
 _TERMS = "_revealing_terms"
 #: Characters before and after a value whose words count as near it.

@@ -182,6 +182,15 @@ def test_personal_data_and_revealing_terms(spark):
     assert spans[0] == "term:7:17,email:29:44" and spans[8] == ""
 
 
+def test_revealing_terms_of_any_length(spark):
+    """A made-up three-letter nickname and a two-character name, each beside one invented address only."""
+    texts = [f"{w} again Qux wrote from zed@example.org {w} again" for w in ("Monday", "Tuesday", "Friday", "Sunday")]
+    texts += [f"{w} again 李雷 wrote from kim@example.org {w} again" for w in ("May", "June", "July")]
+    docs = documents(spark, [*texts, "only qux here", "only 李雷 here", *["filler words that occur everywhere from again wrote"] * 60])
+    clean = {r.doc_id: r.text for r in sanitising.sanitise(docs).collect()}
+    assert clean[7] == clean[8] == "only [TERM] here"
+
+
 def test_pipeline_runs_on_an_empty_table(spark, tmp_path):
     labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
