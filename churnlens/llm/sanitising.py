@@ -94,11 +94,14 @@ def revealing_terms(found: DataFrame, contexts: int = 3, share: float = 0.9) ->
     """
     def mention(span: Column) -> Column:
         text = F.col("text")
-        before = F.substring(text, F.greatest(span["start"] - NEAR, F.lit(0)) + 1, F.least(span["start"], F.lit(NEAR)))
-        after = F.substring(text, span["end"] + 1, F.lit(NEAR))
+        # One character more than the window tells whether its edge cuts a word.
+        before = F.when(span["start"] > NEAR, F.regexp_replace(
+            F.substring(text, span["start"] - NEAR, F.lit(NEAR + 1)), r"^\S+", "")).otherwise(
+            F.substring(text, F.lit(1), span["start"]))
+        after = F.substring(text, span["end"] + 1, F.lit(NEAR + 1))
+        after = F.when(F.length(after) > NEAR, F.regexp_replace(after, r"\S+$", "")).otherwise(after)
         return F.struct(F.lower(F.substring(text, span["start"] + 1, span["end"] - span["start"])).alias("value"),
-                        F.lower(F.concat_ws(" ", F.regexp_replace(before, r"^\S+", ""),
-                                            F.regexp_replace(after, r"\S+$", ""))).alias("near"))
+                        F.lower(F.concat_ws(" ", before, after)).alias("near"))
 
     mentions = found.where(F.size("spans") > 0).select(F.explode(F.transform("spans", mention)).alias("m")).select("m.*")
     beside = (mentions.select("value", F.xxhash64("near").alias("context"),

@@ -191,6 +191,17 @@ def test_revealing_terms_of_any_length(spark):
     assert clean[7] == clean[8] == "only [TERM] here"
 
 
+def test_revealing_terms_at_the_edges_of_texts(spark):
+    """Made-up names that start or end a text, each beside one invented address only."""
+    days = ("Monday", "Tuesday", "Friday", "Sunday")
+    texts = [f"Quorlander wrote from zed@example.org {w} again" for w in days]
+    texts += [f"{w} again wrote from kim@example.org Vexomir" for w in days]
+    docs = documents(spark, [*texts, "only quorlander here", "only vexomir here",
+                             *["filler words that occur everywhere from again wrote"] * 60])
+    clean = {r.doc_id: r.text for r in sanitising.sanitise(docs).collect()}
+    assert clean[8] == clean[9] == "only [TERM] here"
+
+
 def test_pipeline_runs_on_an_empty_table(spark, tmp_path):
     labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
