@@ -156,21 +156,25 @@ def learn_model(docs: DataFrame, labels: DataFrame, examples: int = 5000,
     The curve has four weights and is fitted on about ``examples`` documents of each class
     at most, weighted to their natural mix. They come from a quarter of the documents, and
     the models that judge them are learnt from the others. Where either part lacks a class,
-    there is no model.
+    the curve is fitted on documents that the models know. Without labelled documents of
+    both classes there is no model.
     """
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
     labelled = id_and_text(docs, id_col, text_col).join(known, "doc_id").withColumn(
         "apart", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0)
     sizes = {(r.toxic, r.apart): r["count"] for r in labelled.groupBy("toxic", "apart").count().collect()}
-    if len(sizes) < 4:
+    if len({toxic for toxic, _ in sizes}) < 2:
         return None
     sides = [F.count(F.when(F.col("toxic") == label, 1)).alias(name) for label, name in ((1, "in_toxic"), (0, "in_ordinary"))]
     words = _stored(labelled.select("toxic", "apart", F.explode(_words(F.col("text"))).alias("word"))
                     .groupBy("word", "apart").agg(*sides))
-    grams, judges = kneser_ney_evidence(words), kneser_ney_evidence(words.where("not apart"))
-    each = {label: sizes[label, True] for label in (0, 1)}
+    grams = judges = kneser_ney_evidence(words)
+    if len(sizes) == 4:
+        judges, labelled = kneser_ney_evidence(words.where("not apart")), labelled.where("apart")
+        sizes = {key: n for key, n in sizes.items() if key[1]}
+    each = {label: sum(n for (toxic, _), n in sizes.items() if toxic == label) for label in (0, 1)}
     place = F.pmod(F.xxhash64("doc_id", F.lit("example")), F.lit(1 << 30)) / (1 << 30)
-    chosen = labelled.where(F.col("apart") & (place < F.when(F.col("toxic") == 1, examples / each[1]).otherwise(examples / each[0])))
+    chosen = labelled.where(place < F.when(F.col("toxic") == 1, examples / each[1]).otherwise(examples / each[0]))
     rows = text_features(_stored(chosen.select("toxic", "text")), judges).toPandas()
     return ToxicityModel(grams, _fit_curve(rows, each))
 

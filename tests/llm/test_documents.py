@@ -166,6 +166,18 @@ def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
     assert sorted(toxicity.text_features(new, model.grams).collect()) == features
 
 
+def test_toxicity_with_very_few_labels(spark):
+    """Only labels without a document fall into the curve's quarter; clean texts stay and the made-up insult goes."""
+    in_quarter = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
+    ids = spark.range(100).withColumnRenamed("id", "doc_id")
+    present = sorted(r.doc_id for r in ids.where(~in_quarter).collect())[:10]
+    rows = [(i, "blarg you blarg" if i in present[:2] else "a quiet river and a stone") for i in present]
+    labels = [(i, int(i in present[:2])) for i in present] + [(r.doc_id, r.doc_id % 2) for r in ids.where(in_quarter).collect()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.learn_model(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert sorted(r.doc_id for r in toxicity.drop_toxic(docs, model).collect()) == present[2:]
+
+
 def test_personal_data_and_revealing_terms(spark):
     """Addresses and numbers here belong to nobody; the nickname only stands beside one of them."""
     mail = "zed@example.org"
