@@ -17,6 +17,8 @@ from churnlens.llm import (
     feistel_shards,
     language_profiles,
     length_buckets,
+    line_dedup,
+    periodic_runs,
     sanitising,
     sentencepiece_codec,
     simhash_dedup,
@@ -119,3 +121,26 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.93 or more, and their groups."""
     return embedding_dedup.near_vectors(read_table(spark, data_dir, "embeddings"), 0.93)
+
+
+def shared_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that it shares with nine others or more."""
+    docs = read_table(spark, data_dir, "documents")
+    marked = line_dedup.with_bitmaps(docs, line_dedup.keep_bitmaps(docs, min_documents=10))
+    kept = F.aggregate("keep", F.lit(0).cast("long"), lambda n, run: n + run["lines"])
+    return marked.select("doc_id", "n_lines", F.coalesce(F.col("n_lines") - kept, F.lit(0)).alias("n_dropped"),
+                         F.sha2(line_dedup.kept_text(F.col("text"), F.col("keep")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def collapsed_texts(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and digests of all and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    described = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n"))), "")
+    return (periodic_runs.collapse_runs(docs).withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+                    "longest.length", (-F.col("longest.period")).alias("period"),
+                    F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+                    F.sha2(described.cast("binary"), 256).alias("runs_sha256"),
+                    F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256")))
