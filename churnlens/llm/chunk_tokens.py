@@ -111,8 +111,8 @@ class PieceTokenizer:
         self.end_id = self.processor.eos_id()
         self.marker_id = self.processor.piece_to_id(self.MARKER)
 
-    def chunk(self, texts: pa.Array) -> tuple[Chunked, ChunkTable]:
-        """Each text as marked words with the end id behind them, and the words' ids."""
+    def chunk(self, texts: pa.Array, ended: bool = True) -> tuple[Chunked, ChunkTable]:
+        """Each text as marked words, with the end id behind them if ``ended``, and the words' ids."""
         texts = pc.replace_substring(texts, self.MARKER, " ")
         parts, words = split_at_spaces(texts)
         codes, offsets, markers = parts.codes.astype(np.int64), parts.offsets, None
@@ -126,7 +126,7 @@ class PieceTokenizer:
         ids = self.processor.encode(strings, num_threads=1)
         if "" in strings:
             ids[strings.index("")] = [self.marker_id]
-        ids.append([self.end_id])
+        ids.append([self.end_id] if ended else [])
         return Chunked(codes, offsets).ended_by(len(ids) - 1), ChunkTable.of(ids)
 
     @staticmethod
@@ -147,8 +147,8 @@ class PieceTokenizer:
         kept_before = np.concatenate([[0], np.cumsum(keep)])
         return codes[keep], kept_before[offsets], markers[keep]
 
-    def encode(self, texts: pa.Array) -> TokenLists:
-        chunks, table = self.chunk(texts)
+    def encode(self, texts: pa.Array, ended: bool = True) -> TokenLists:
+        chunks, table = self.chunk(texts, ended)
         return chunks.tokens(table)
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -177,7 +177,8 @@ class ByteLevelTokenizer:
 
     SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int | None, plain_specials: bool = False):
+        """``end_id`` follows each text, if given; with ``plain_specials`` the strings of special tokens are plain text."""
         from tokenizers import Tokenizer
 
         settings = json.loads(definition)
@@ -187,10 +188,11 @@ class ByteLevelTokenizer:
         if not plain:
             raise ValueError("only plain byte-level BPE definitions can be applied word by word")
         self.whole = Tokenizer.from_str(definition)
-        self.specials = [t["content"] for t in settings.get("added_tokens", [])]
+        self.whole.encode_special_tokens = plain_specials
+        self.specials = [] if plain_specials else [t["content"] for t in settings.get("added_tokens", [])]
         self.model, self.cut = self.whole.model, self.whole.pre_tokenizer
         self.alphabet = _byte_alphabet()
-        self.end_id = end_id
+        self.end = [] if end_id is None else [end_id]
 
     def _word_ids(self, parts: list[str]) -> list[list[int]]:
         """Ids of each text part, each distinct word in the parts segmented once."""
@@ -216,7 +218,7 @@ class ByteLevelTokenizer:
         return out
 
     def encode(self, texts: pa.Array) -> TokenLists:
-        """Ids of each text with the end id behind them."""
+        """Ids of each text, with the end id behind them if there is one."""
         odd = pc.match_substring_regex(texts, f"[{self.SPACE}] ")
         for special in self.specials:
             odd = pc.or_(odd, pc.match_substring(texts, special))
@@ -224,7 +226,7 @@ class ByteLevelTokenizer:
         if not odd.any():
             return self._by_parts(texts)
         plain = self._by_parts(texts.filter(pa.array(~odd)))
-        whole = [self.whole.encode(t, add_special_tokens=False).ids + [self.end_id]
+        whole = [self.whole.encode(t, add_special_tokens=False).ids + self.end
                  for t in texts.filter(pa.array(odd)).to_pylist()]
         lengths = np.empty(len(odd), dtype=np.int64)
         lengths[~odd] = np.diff(plain.offsets)
@@ -243,7 +245,7 @@ class ByteLevelTokenizer:
         table = [*map(" ".__add__, words), *(words[i] for i in firsts.tolist())]
         codes[starts] = first_codes + len(words)
         ids = self._word_ids(table)
-        ids.append([self.end_id])
+        ids.append(self.end)
         return Chunked(codes, parts.offsets).ended_by(len(ids) - 1).tokens(ChunkTable.of(ids))
 
 

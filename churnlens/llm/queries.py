@@ -22,6 +22,7 @@ from churnlens.llm import (
     sanitising,
     sentencepiece_codec,
     simhash_dedup,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -144,3 +145,12 @@ def collapsed_texts(docs: DataFrame) -> DataFrame:
                     F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
                     F.sha2(described.cast("binary"), 256).alias("runs_sha256"),
                     F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256")))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common its pairs of ids are."""
+    aligned = token_alignment.align_texts(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER).decode(),
+                                          tokenizer_file(PIECE_MODEL))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    found = token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -42,12 +42,12 @@ def test_all_runs_are_found(min_words):
 
 
 def test_collapsed_texts(spark):
-    texts = [None, "", " \n", "a " * 12, "one  two\n" * 7 + "three", "x " * 11, " " * 3, "a " * 200_000]
+    texts = [None, "", " \n", "a " * 12, "one  two\n" * 7 + "three", "x " * 11, "\xa0" * 3, "a " * 200_000]
     docs = spark.createDataFrame([(i, t, "r") for i, t in [*enumerate(texts), (3, texts[3]), (None, "b")]],
                                  "doc_id long, text string, runs string")
     rows = sorted(((r.doc_id, [tuple(x) for x in r.runs], r.text) for r in collapse_runs(docs).collect()), key=repr)
     assert rows == sorted([
         (0, [], ""), (1, [], ""), (2, [], ""), (3, [(0, 12, 1)], "a"), (3, [(0, 12, 1)], "a"), (None, [], "b"),
-        (4, [(0, 14, 2)], "one two three"), (5, [], " ".join("x" * 11)), (6, [], " " * 3),
+        (4, [(0, 14, 2)], "one two three"), (5, [], " ".join("x" * 11)), (6, [], "\xa0" * 3),
         (7, [(0, 200_000, 1)], "a")], key=repr)
     assert collapse_runs(docs.limit(0)).collect() == []
