@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Text handled at once inside a task; larger Arrow batches are cut into such slices.
 SLICE_BYTES = 16 << 20
+#: Size up to which a table is sent to all tasks; larger ones are joined by shuffle.
+SENT_BYTES = 64 << 20
 
 
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -20,6 +22,19 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """About how many bytes a row takes in memory, texts and maps at their real size."""
+    sizes = {"string": lambda c: F.octet_length(c), "map": lambda c: 48 * F.size(c)}
+    return sum((F.coalesce(sizes[kind.split("<")[0]](F.col(c)), F.lit(0)) for c, kind in table.dtypes
+                if kind.split("<")[0] in sizes), F.lit(16 + 8 * len(table.columns))).cast("long")
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """The table with a broadcast hint if it takes ``SENT_BYTES`` at most. It should be stored, as it is read for this."""
+    size = table.agg(F.coalesce(F.sum(row_bytes(table)), F.lit(0))).first()[0]
+    return F.broadcast(table) if size <= SENT_BYTES else table
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``limit`` bytes at most.

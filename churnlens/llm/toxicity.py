@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.columns import id_and_text
+from churnlens.llm.columns import SENT_BYTES, id_and_text, row_bytes, sent_if_small
 from churnlens.workspace import new_run_path
 
 #: Letters of an n-gram: the one predicted and those before it.
@@ -31,8 +31,6 @@ FEATURES = ["strongest", "densest", "mean"]
 UNIT = 1e-6
 #: Penalty on the squared weights of the logistic curve, so that separable examples give finite ones.
 RIDGE = 1.0
-#: Words sent to all tasks at most, the frequent ones; the others are joined by shuffle.
-BROADCAST_WORDS = 1_000_000
 
 
 @dataclass
@@ -114,17 +112,21 @@ def kneser_ney_evidence(words: DataFrame) -> DataFrame:
 
 def text_features(texts: DataFrame, grams: DataFrame) -> DataFrame:
     """Every row of ``texts`` with the three features in place of its column ``text``."""
-    counted = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    counted = _stored(texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+                      .withColumn("word_id", F.monotonically_increasing_id()))
     evidence = F.coalesce(F.try_element_at("known", F.substring("gram", ORDER, 1)), F.col("unknown"), F.lit(0))
-    words = _stored(counted.select("word", "n", F.explode(_grams(F.col("word"))).alias("gram"))
-                    .join(grams, _but_last("gram", ORDER) == F.col("before"), "left")
-                    .groupBy("word", "n").agg(F.sum(evidence).alias("evidence"))
+    # Only the number of a word goes with its n-grams, as a word may be very long.
+    found = (counted.select("word_id", F.explode(_grams(F.col("word"))).alias("gram"))
+             .join(sent_if_small(grams), _but_last("gram", ORDER) == F.col("before"), "left")
+             .groupBy("word_id").agg(F.sum(evidence).alias("evidence")))
+    words = _stored(counted.join(found, "word_id").drop("word_id")
                     .withColumn("density", F.col("evidence") / (F.length("word") + 1)))
     doublings = F.floor(F.log2("n"))
     least, sent = 0, 0
-    for row in words.groupBy(doublings.alias("doublings")).count().orderBy(F.desc("doublings")).collect():
-        sent += row["count"]
-        if sent > BROADCAST_WORDS:
+    sizes = words.groupBy(doublings.alias("doublings")).agg(F.sum(row_bytes(words)).alias("size"))
+    for row in sizes.orderBy(F.desc("doublings")).collect():
+        sent += row["size"]
+        if sent > SENT_BYTES:
             least = row.doublings + 1
             break
     frequent = doublings >= least
@@ -160,7 +162,7 @@ def learn_model(docs: DataFrame, labels: DataFrame, examples: int = 5000,
     both classes there is no model.
     """
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    labelled = id_and_text(docs, id_col, text_col).join(known, "doc_id").withColumn(
+    labelled = id_and_text(docs, id_col, text_col).join(sent_if_small(known), "doc_id").withColumn(
         "apart", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0)
     sizes = {(r.toxic, r.apart): r["count"] for r in labelled.groupBy("toxic", "apart").count().collect()}
     if len({toxic for toxic, _ in sizes}) < 2:
@@ -224,5 +226,5 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float =
     keys = [F.xxhash64(text), F.xxhash64(F.lit(1), text)]
     texts = docs.select(keys[0].alias("key"), keys[1].alias("key2"), text.alias("text"))
     toxic = toxicity_scores(texts, model).where(F.col("score") >= threshold).select("key", "key2").distinct().checkpoint()
-    toxic = F.broadcast(toxic) if toxic.count() <= BROADCAST_WORDS else toxic
+    toxic = sent_if_small(toxic)
     return docs.join(toxic, (keys[0] == toxic["key"]) & (keys[1] == toxic["key2"]), "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from churnlens.llm import (
+    columns,
     embedding_dedup,
     exact_dedup,
     feistel_shards,
@@ -162,10 +163,21 @@ def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
     new = documents(spark, [f"{word} river" for word in insults + unseen]).select("doc_id", "text")
     features = sorted(toxicity.text_features(new, model.grams).collect())
     assert min(r.strongest for r in features[:40]) > max(r.strongest for r in features[40:])
-    monkeypatch.setattr(toxicity, "BROADCAST_WORDS", 5)
+    monkeypatch.setattr(toxicity, "SENT_BYTES", 200)
+    monkeypatch.setattr(columns, "SENT_BYTES", 0)
     assert sorted(toxicity.text_features(new, model.grams).collect()) == features
 
 
+def test_toxicity_of_a_very_long_word(spark, monkeypatch):
+    """The n-grams of a word of a million letters take space in proportion to it, also when they are shuffled."""
+    docs = documents(spark, ["blarg river", "river stone", "blarg", "stone"])
+    model = toxicity.learn_model(docs, spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(4)], "doc_id long, toxic int"))
+    monkeypatch.setattr(columns, "SENT_BYTES", 0)
+    letters = "acgt" * 250_000
+    rows = toxicity.toxicity_scores(spark.createDataFrame([(1, letters), (2, "blarg")], "doc_id long, text string"), model).collect()
+    assert sorted(r.doc_id for r in rows) == [1, 2]
+
+
 def test_toxicity_with_very_few_labels(spark):
     """Only labels without a document fall into the curve's quarter; clean texts stay and the made-up insult goes."""
     in_quarter = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
