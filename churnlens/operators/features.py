@@ -49,6 +49,20 @@ def _bits(days_ago: Column, width: int) -> Column:
     return F.when(days_ago.between(0, width - 1), F.call_function("shiftleft", F.lit(1).cast("long"), days_ago))
 
 
+def daily_logs(user_logs: DataFrame) -> DataFrame:
+    """The logs with one row for each user and day, which give the same features for every date."""
+    secs = F.col("total_secs")
+    return (user_logs.select("msno", _as_day(user_logs, "date").alias("date"), *LOG_COUNTERS,
+                             F.when(~F.isnan(secs), secs).alias("total_secs")).dropna(subset=["msno", "date"])
+            .groupBy("msno", "date").agg(*[F.sum(c).alias(c) for c in (*LOG_COUNTERS, "total_secs")]))
+
+
+def daily_payments(payment_txns: DataFrame) -> DataFrame:
+    """Payment partials for each user, day and payment method."""
+    paid = payment_txns.withColumn("day", _as_day(payment_txns, "transaction_date")).dropna(subset=["msno", "day"])
+    return payment_partials(paid, ["msno", "day"])
+
+
 def log_partials(user_logs: DataFrame, reference_date, keys=("msno",)) -> DataFrame:
     """Mergeable per-user listening aggregates at ``reference_date``.
 

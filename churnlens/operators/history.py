@@ -24,3 +24,9 @@ def history_rows(snapshot: DataFrame, source_pipeline: str | None, created_at) -
         F.lit(source_pipeline).cast("string").alias("source_pipeline"),
         F.lit(created_at).cast("timestamp").alias("created_at"),
     )
+
+
+def shared_ids(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """``snapshot_id`` of rows whose id another row has as well, among them or in the history."""
+    within = rows.groupBy("snapshot_id").count().where("count > 1").select("snapshot_id")
+    return within.unionByName(rows.join(history.select("snapshot_id"), "snapshot_id", "left_semi").select("snapshot_id"))

@@ -44,6 +44,14 @@ def model_versions(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("stage", F.when(newest, "Production").otherwise("Archived")))
 
 
+def version_of(spark: SparkSession, root: str, model_uri: str) -> int:
+    """The number under which a saved model is registered."""
+    entry = model_versions(spark, root).where(F.col("model_uri") == model_uri).first()
+    if entry is None:
+        raise LookupError(f"the model at {model_uri} is not registered under {root}")
+    return entry["model_version"]
+
+
 def load_version(spark: SparkSession, root: str, version: int | None = None) -> tuple[PipelineModel, str]:
     """A registered model and its input schema, by default the one in production."""
     if version is None:

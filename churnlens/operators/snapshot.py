@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.dates import parse_yyyymmdd
 from churnlens.operators.features import (
+    daily_logs,
+    daily_payments,
     date_literal,
     finish_log_features,
     finish_payment_features,
     log_features,
     log_partials,
     member_features,
-    payment_partials,
+    merge_payment_partials,
     resolve_reference_date,
     transaction_features,
 )
@@ -30,13 +32,14 @@ def join_features(labels: DataFrame, members: DataFrame, payment_txns: DataFrame
     text); users without a label get no row. Features missing for a user stay
     NULL here; :func:`fill_snapshot` applies the final defaults.
     """
+    return _joined(labels, members, transaction_features(payment_txns, reference_date),
+                   log_features(user_logs, reference_date), reference_date)
+
+
+def _joined(labels: DataFrame, members: DataFrame, payments: DataFrame, listening: DataFrame, reference_date) -> DataFrame:
     r = date_literal(reference_date)
     spine = labels.select("msno", "is_churn")
-    joined = (
-        spine.join(member_features(members), "msno", "left")
-        .join(transaction_features(payment_txns, reference_date), "msno", "left")
-        .join(log_features(user_logs, reference_date), "msno", "left")
-    )
+    joined = spine.join(member_features(members), "msno", "left").join(payments, "msno", "left").join(listening, "msno", "left")
     return joined.select(
         "msno",
         F.col("is_churn").cast("tinyint").alias("is_churn"),
@@ -101,24 +104,27 @@ def build_point_in_time_snapshot(labels: DataFrame, members: DataFrame, payment_
     return fill_snapshot(join_features(labels, members, tx, logs, reference_date))
 
 
+def build_snapshot_from_days(labels: DataFrame, members: DataFrame, payment_days: DataFrame, log_days: DataFrame,
+                             reference_date: dt.date) -> DataFrame:
+    """The point-in-time snapshot at a date from the daily rows of both feeds, which serve any number of dates."""
+    payments = merge_payment_partials(payment_days.where(F.col("day") <= F.lit(reference_date)))
+    listening = log_features(log_days.where(F.col("date") <= F.lit(reference_date)), reference_date)
+    return fill_snapshot(_joined(labels, members, finish_payment_features(payments, reference_date), listening, reference_date))
+
+
 def build_dated_snapshots(labels: DataFrame, members: DataFrame, payment_txns: DataFrame,
                           user_logs: DataFrame) -> DataFrame:
     """Point-in-time snapshots of users who each have dates of their own.
 
-    ``labels`` has ``msno``, ``is_churn`` and ``snapshot_date``. Payments and logs meet the
-    dates of their user on or after their own, so both feeds are read once, however
-    many dates there are.
+    ``labels`` has ``msno``, ``is_churn`` and ``snapshot_date``. Both feeds are read once and
+    shrink to one row for each user and day before these meet the user's dates.
     """
     keys = ["msno", "snapshot_date"]
     dates = labels.select(*keys).dropna().distinct()
-
-    def known(feed: DataFrame, col: str) -> DataFrame:
-        dated = feed.withColumn(col, parse_yyyymmdd(col))
-        return dated.join(dates, "msno").where(F.col(col) <= F.col("snapshot_date"))
-
     at = F.col("snapshot_date")
-    payments = finish_payment_features(payment_partials(known(payment_txns, "transaction_date"), keys), at, keys)
-    logs = finish_log_features(log_partials(known(user_logs, "date"), at, keys), at, keys)
+    payments = merge_payment_partials(daily_payments(payment_txns).join(dates, "msno").where(F.col("day") <= at), keys)
+    logs = log_partials(daily_logs(user_logs).join(dates, "msno").where(F.col("date") <= at), at, keys)
     return fill_snapshot(
         labels.select("msno", F.col("is_churn").cast("tinyint").alias("is_churn"), "snapshot_date")
-        .join(member_features(members), "msno", "left").join(payments, keys, "left").join(logs, keys, "left"))
+        .join(member_features(members), "msno", "left").join(finish_payment_features(payments, at, keys), keys, "left")
+        .join(finish_log_features(logs, at, keys), keys, "left"))

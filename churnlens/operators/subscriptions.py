@@ -25,19 +25,20 @@ def _day_number(date: Column) -> Column:
 
 
 def dated_payments(payment_txns: DataFrame) -> DataFrame:
-    """``(msno, paid, expires, cancelled)`` for payments with a user and two valid dates."""
+    """``(msno, paid, expires, cancelled, renews)`` for payments with a user and two valid dates."""
     return payment_txns.select(
         "msno", parse_yyyymmdd("transaction_date").alias("paid"), parse_yyyymmdd("membership_expire_date").alias("expires"),
-        (F.coalesce(F.col("is_cancel"), F.lit(0)) == 1).alias("cancelled")).dropna(subset=["msno", "paid", "expires"])
+        (F.coalesce(F.col("is_cancel"), F.lit(0)) == 1).alias("cancelled"),
+        F.coalesce((F.col("is_auto_renew") == 1).cast("int"), F.lit(0)).alias("renews")).dropna(subset=["msno", "paid", "expires"])
 
 
-def _standing(until: Column) -> Column:
+def standing(until: Column) -> Column:
     """Aggregate: the packed standing from the payments for which ``until`` holds."""
     packed = (_day_number(F.col("paid")) * 2 + F.col("cancelled").cast("long")) * DAY + _day_number(F.col("expires"))
     return F.max(F.when(until, packed))
 
 
-def _expiry(standing: Column) -> Column:
+def expiry(standing: Column) -> Column:
     return F.date_from_unix_date((F.pmod(standing, F.lit(DAY)) - EARLIEST).cast("int"))
 
 
@@ -49,7 +50,7 @@ def label_expiring_members(payment_txns: DataFrame, first: dt.date, last: dt.dat
     day before they meet the expiries.
     """
     payments = dated_payments(payment_txns)
-    expiring = (payments.groupBy("msno").agg(_expiry(_standing(F.col("paid") < F.lit(first))).alias("membership_expire_date"))
+    expiring = (payments.groupBy("msno").agg(expiry(standing(F.col("paid") < F.lit(first))).alias("membership_expire_date"))
                 .where(F.col("membership_expire_date").between(F.lit(first), F.lit(last))))
     in_time = F.col("paid").between(F.lit(first), F.lit(last + dt.timedelta(days=RENEWAL_DAYS)))
     renewals = payments.where(~F.col("cancelled") & in_time).groupBy("msno", "paid").agg(F.max("expires").alias("expires"))
@@ -61,9 +62,9 @@ def label_expiring_members(payment_txns: DataFrame, first: dt.date, last: dt.dat
 
 def subscriber_movement(payment_txns: DataFrame, days: list[dt.date]) -> DataFrame:
     """``(month_end, active, gained, lost, churn_rate)`` for each of ``days`` but the first, against the one before."""
-    standing = dated_payments(payment_txns).groupBy("msno").agg(
-        *[_standing(F.col("paid") <= F.lit(day)).alias(f"standing{i}") for i, day in enumerate(days)])
-    active = standing.select(*[F.coalesce(_expiry(F.col(f"standing{i}")) >= F.lit(day), F.lit(False)).alias(f"active{i}")
+    standings = dated_payments(payment_txns).groupBy("msno").agg(
+        *[standing(F.col("paid") <= F.lit(day)).alias(f"standing{i}") for i, day in enumerate(days)])
+    active = standings.select(*[F.coalesce(expiry(F.col(f"standing{i}")) >= F.lit(day), F.lit(False)).alias(f"active{i}")
                                for i, day in enumerate(days)])
     months = []
     for i, day in list(enumerate(days))[1:]:

@@ -25,9 +25,13 @@ def new_model_path(spark: SparkSession, name: str = "churn_gbt") -> str:
     return new_run_path(spark, f"models/{name}")
 
 
+def registry_root(spark: SparkSession, name: str = "churn_gbt") -> str:
+    return f"{workspace_root(spark)}/models/{name}_registry"
+
+
 def current_model_path(spark: SparkSession, name: str = "churn_gbt") -> str | None:
     """Where the version trained last is saved, in this session or an earlier one."""
-    current = registry.production_version(spark, f"{workspace_root(spark)}/models/{name}_registry")
+    current = registry.production_version(spark, registry_root(spark, name))
     return current["model_uri"] if current else None
 
 
@@ -41,7 +45,7 @@ def trained_model(spark: SparkSession, data_dir: str, reference_date=None, num_t
     if hit is not None:
         return hit
     trained = training.train_churn_model(spark, snap, new_model_path(spark, name), maxIter=num_trees)
-    registry.register_version(spark, f"{workspace_root(spark)}/models/{name}_registry", trained, r)
+    registry.register_version(spark, registry_root(spark, name), trained, r)
     with _lock:
         _trained[key] = trained
     return trained

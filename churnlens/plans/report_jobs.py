@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import metrics, model as churn_model, report
+from churnlens.operators import listening, metrics, model as churn_model, report, spells
 from churnlens.operators.approx import daily_listeners, segment_users
 from churnlens.operators.cohorts import churn_by_listening_decay, churn_rate_by_segment, tenure_churn, weekly_listening
 from churnlens.operators.report_document import risk_report
@@ -20,7 +20,7 @@ from churnlens.operators.split import stratified_split
 from churnlens.operators.subscriptions import label_expiring_members, subscriber_movement
 from churnlens.plans.inputs import as_date, raw_tables, stored_snapshot
 from churnlens.plans.model_jobs import trained_model
-from churnlens.sources.storage import write_counted
+from churnlens.sources.storage import read_current, write_counted
 from churnlens.workspace import new_run_path
 
 
@@ -159,6 +159,38 @@ def subscriber_movement_job(spark: SparkSession, data_dir: str, last_month="2025
     return subscriber_movement(raw_tables(spark, data_dir)["payment_txns"], ends)
 
 
+def subscription_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's continuous subscriptions and the breaks between them."""
+    return spells.subscription_spells(raw_tables(spark, data_dir)["payment_txns"]).drop("auto_renew")
+
+
+def subscription_survival_job(spark: SparkSession, data_dir: str, cutoff="2025-05-31") -> DataFrame:
+    """What share of subscriptions lasts how long, with and without automatic renewal."""
+    return spells.subscription_survival(raw_tables(spark, data_dir)["payment_txns"], as_date(cutoff))
+
+
+def listening_breaks_job(spark: SparkSession, data_dir: str, reference_date="2025-05-31") -> DataFrame:
+    """When each listener's largest lasting drop in listening began."""
+    return listening.listening_breaks(raw_tables(spark, data_dir)["user_logs"], as_date(reference_date))
+
+
+def shared_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that play more than 24 hours of music in a day."""
+    return listening.shared_accounts(raw_tables(spark, data_dir)["user_logs"])
+
+
+#: March, April and May 2025, and the three months together.
+SPRING = (("2025-03-01", "2025-03-31"), ("2025-04-01", "2025-04-30"), ("2025-05-01", "2025-05-31"), ("2025-03-01", "2025-05-31"))
+
+
+def listening_quantiles_job(spark: SparkSession, data_dir: str, ranges=SPRING, root: str | None = None) -> DataFrame:
+    """How listening time was spread over ranges of days, from stored daily summaries that are brought up to date first."""
+    root = root or new_run_path(spark, "listening_summaries")
+    listening.refresh_daily_summaries(spark, raw_tables(spark, data_dir)["user_logs"], root)
+    return listening.listening_quantiles(read_current(spark, root, listening.SUMMARY_SCHEMA),
+                                         [(as_date(a), as_date(b)) for a, b in ranges])
+
+
 def _month_start(day: dt.date, later: int) -> dt.date:
     """The first day of the month ``later`` months after that of ``day``."""
     year, month = divmod(day.year * 12 + day.month - 1 + later, 12)

@@ -18,18 +18,18 @@ log = logging.getLogger("churnlens")
 
 
 def publish_features(spark: SparkSession, snapshot: DataFrame, store_root: str,
-                     prefix: str = online.DEFAULT_PREFIX) -> tuple[DataFrame, int]:
+                     prefix: str = online.DEFAULT_PREFIX, keep_absent: bool = True) -> tuple[DataFrame, int]:
     """Upsert every snapshot user's record into the store at ``store_root``.
 
     Refuses an empty snapshot. Keys of users absent from the snapshot keep
-    their maps. The new store is published as a new version, so readers never
+    their maps, or leave the store if ``keep_absent`` is false. The new store is published as a new version, so readers never
     see a half-written store. Returns the store and the records written.
     """
     if snapshot.isEmpty():
         raise ValueError("the snapshot is empty; nothing to publish")
     seen = Observation()
     records = online.encode_records(snapshot, prefix).observe(seen, F.count(F.lit(1)).alias("records"))
-    store = read_current(spark, store_root, online.STORE_SCHEMA)
+    store = read_current(spark, store_root, online.STORE_SCHEMA).where(F.lit(keep_absent))
     report = publish_version(spark, online.upsert(store, records), store_root)
     written = int(seen.get.get("records", 0))
     log.info("published %d feature records; store now holds %d keys", written, report.rows)

@@ -20,7 +20,7 @@ from churnlens.plans.serving_jobs import _fresh_store, publish_features
 from churnlens.operators.features import resolve_reference_date
 from churnlens.sources.raw import read_stream, table_path
 from churnlens.schemas import RAW_SCHEMAS
-from churnlens.streaming import logs, predictions, refresh
+from churnlens.streaming import lapses, logs, predictions, refresh
 from churnlens.streaming.common import run_to_end
 from churnlens.workspace import new_run_path
 
@@ -68,6 +68,13 @@ def stream_log_quality_job(spark: SparkSession, data_dir: str, future_cutoff: st
     return logs.log_quality(spark, out)
 
 
+def stream_lapse_alerts_job(spark: SparkSession, data_dir: str, last_day="2025-05-31") -> DataFrame:
+    """Listeners who fell silent for 30 days, found while the logs arrive, and when they came back."""
+    out, ck = _paths(spark, "stream_lapse_alerts")
+    run_to_end(lapses.start_lapse_alerts(spark, table_path(data_dir, "user_logs"), as_date(last_day), out, ck))
+    return lapses.lapse_alerts(spark, out)
+
+
 def stream_prediction_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged predictions per UTC hour and model version as the log grows."""
     out, ck = _paths(spark, "stream_prediction_monitor")

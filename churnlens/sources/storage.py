@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -18,15 +21,12 @@ class WriteReport:
     rows: int
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None,
-                  dynamic_partitions: bool = False) -> WriteReport:
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> WriteReport:
     """Write ``df`` as Parquet and count its rows during the same pass."""
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     rows = int(obs.get.get("rows", 0) or 0)
     return WriteReport(path, rows)
@@ -75,8 +75,6 @@ def publish_version(spark: SparkSession, df: DataFrame, root: str) -> WriteRepor
     Readers follow the pointer, so they see either the previous version or the
     new one, never a half-written table.
     """
-    import uuid
-
     root = root.rstrip("/")
     path = f"{root}/versions/{uuid.uuid4().hex}"
     report = write_counted(df, path)
@@ -91,3 +89,40 @@ def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
     if current is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(current["path"])
+
+
+DATE_ENTRY = "day date, path string, entry bigint, run string"
+
+
+def date_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Which folder holds the rows of each date of a dated table: the newest entry of the date."""
+    newest = F.max(F.struct("entry", "path", "run")).alias("newest")
+    return (read_if_exists(spark, f"{root.rstrip('/')}/_dates", DATE_ENTRY).groupBy("day").agg(newest)
+            .select("day", "newest.*"))
+
+
+def replace_dates(spark: SparkSession, rows: DataFrame, root: str, date_col: str, dates: Iterable[dt.date],
+                  run: str = "") -> WriteReport:
+    """Make ``rows`` everything that a dated table holds for ``dates``, also where there are none.
+
+    Rows go to a new folder, partitioned by date, which then becomes the one that counts for
+    these dates. Until then, and after a stop, readers see the rows from before.
+    """
+    root = root.rstrip("/")
+    last = date_entries(spark, root).agg(F.max("entry")).first()[0]
+    report = write_counted(rows, f"{root}/data/{uuid.uuid4().hex}", partition_by=[date_col])
+    entry = 0 if last is None else last + 1
+    spark.createDataFrame([(day, report.path, entry, run) for day in dates], DATE_ENTRY).coalesce(1).write.mode(
+        "append").parquet(f"{root}/_dates")
+    return report
+
+
+def read_dates(spark: SparkSession, root: str, schema, date_col: str) -> DataFrame:
+    """The rows that count for each date of a dated table."""
+    current: dict[str, list[dt.date]] = {}
+    for e in date_entries(spark, root).collect():
+        current.setdefault(e["path"], []).append(e["day"])
+    table = spark.createDataFrame([], schema)
+    for path, days in sorted(current.items()):
+        table = table.unionByName(spark.read.schema(schema).parquet(path).where(F.col(date_col).isin(days)))
+    return table

@@ -48,7 +48,8 @@ def test_drift_replaces_only_its_own_rows_of_a_date(spark, sf001, tmp_path):
     metrics = log_jobs.monitoring_log_append_job(spark, sf001, day, log_root=root).count()
     for _ in range(2):
         log_jobs.feature_drift_job(spark, sf001, log_root=root)
-    assert spark.read.parquet(root).count() == metrics + 18
+    assert log_jobs.monitoring_log(spark, root).count() == metrics
+    assert log_jobs.monitoring_log(spark, root, "features").count() == 18
 
 
 def test_retraining_rows_equal_the_snapshot_of_each_date(spark, sf001, tmp_path):

@@ -114,6 +114,34 @@ def test_history_rerun_gives_same_history(spark, sf001, tmp_path):
     assert second.select("snapshot_id").distinct().count() == len(first)
 
 
+def test_history_refuses_shared_ids(spark, tmp_path):
+    """Made-up rows: two users have one id, at first on different dates."""
+    def row(day, user):
+        return spark.createDataFrame([(5, user, dt.date(2025, 5, day))], "snapshot_id long, msno string, snapshot_date date")
+
+    root = str(tmp_path / "history")
+    log_jobs.append_history(spark, row(1, "a"), dt.date(2025, 5, 1), root)
+    with pytest.raises(ValueError, match="id 5 "):
+        log_jobs.append_history(spark, row(2, "b"), dt.date(2025, 5, 2), root)
+    with pytest.raises(ValueError, match="id 5 "):
+        log_jobs.append_history(spark, row(1, "a").union(row(1, "b")), dt.date(2025, 5, 1), root)
+    assert log_jobs.append_history(spark, row(1, "b"), dt.date(2025, 5, 1), root).first()["msno"] == "b"
+    assert log_jobs.append_history(spark, row(1, "b").limit(0), dt.date(2025, 5, 1), root).count() == 0
+
+
+def test_the_version_that_scored_is_logged(spark, sf001, tmp_path):
+    from churnlens.operators import registry
+    from churnlens.plans.model_jobs import registry_root, trained_model
+
+    for trees in (2, 3):
+        trained_model(spark, sf001, R, num_trees=trees)
+    for trees in (2, 3):
+        rows = log_jobs.prediction_log_append_job(spark, sf001, R, num_trees=trees, log_path=str(tmp_path / str(trees)))
+        version = rows.select("model_version").distinct().collect()[0][0]
+        model, _ = registry.load_version(spark, registry_root(spark), int(version))
+        assert len(model.stages[-1].trees) == trees
+
+
 def test_backfill_restart_has_no_gaps_or_doubles(spark, sf001, tmp_path):
     root = str(tmp_path / "backfill")
     tables = raw_tables(spark, sf001)
@@ -132,6 +160,8 @@ def test_monitoring_replaces_same_date(spark, sf001, tmp_path):
     n = a.count()
     log_jobs.monitoring_log_append_job(spark, sf001, "2025-06-09", dt.datetime(2025, 6, 9, 1), log_root=root)
     log_jobs.monitoring_log_append_job(spark, sf001, "2025-06-10", dt.datetime(2025, 6, 10), log_root=root)
-    stored = spark.read.parquet(root)
+    stored = log_jobs.append_monitoring(spark, a.limit(0), root, dt.date(2025, 6, 11))
     assert stored.count() == 2 * n
     assert stored.select("monitor_id").distinct().count() == 2 * n
+    # A run that finds nothing for a date leaves no rows of it.
+    assert log_jobs.append_monitoring(spark, a.limit(0), root, dt.date(2025, 6, 9)).count() == n

@@ -46,6 +46,7 @@ def test_refresh_resumes_and_follows_changed_feeds(spark, sf0001, tmp_path, monk
         kept.write.parquet(f"{feeds}/{name}.parquet")
     second = _rows(refresh_jobs.churn_refresh_job(spark, feeds, root=root, num_trees=2))
     assert second["features"] == second["score"] < first["features"] and second["train"] < first["train"]
+    assert second["publish"] == spark.read.parquet(f"{feeds}/churn_labels.parquet").select("msno").distinct().count()
     tables["churn_labels"].limit(0).write.mode("overwrite").parquet(f"{feeds}/churn_labels.parquet")
     with pytest.raises(ValueError, match="empty"):
         refresh_jobs.churn_refresh_job(spark, feeds, root=root, num_trees=2)
