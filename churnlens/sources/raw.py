@@ -20,20 +20,20 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_feed(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, path: str, table: str, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """Read one raw feed with its declared schema.
 
     Parquet is read with the schema directly. CSV is read by header name as
     text: texts that mean missing become NULL in every column, all other text is kept
     as it is, and each number is cast leniently to its declared type. The listening
     counters of CSV feeds are decimals (YYYYMMDD dates stay text; parsing happens at
-    ingestion). A missing path fails the job.
+    ingestion). A missing path fails the job. For ``line_breaks`` see :func:`read_feed_text`.
     """
     if fmt == "parquet":
         return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported feed format: {fmt}")
-    text = read_feed_text(spark, path, table)
+    text = read_feed_text(spark, path, table, line_breaks)
     return text.select(*[
         _lenient(F.when(~F.col(f.name).isin(*CSV_NULL_TOKENS), F.col(f.name)),
                  T.DoubleType() if isinstance(f.dataType, T.IntegerType) else f.dataType).alias(f.name)
@@ -51,15 +51,16 @@ def _lenient(text: Column, kind: T.DataType) -> Column:
     return number.try_cast(kind)
 
 
-def read_feed_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_feed_text(spark: SparkSession, path: str, table: str, line_breaks: bool = True) -> DataFrame:
     """A CSV feed exactly as written: every declared column as text, by header name.
 
     Only an empty field is missing; tokens such as ``NA`` stay text so that a
-    strict load can reject them. Quoted text may hold commas, doubled quotes and line
-    breaks. A file is therefore read by one task: deliver a large feed as many files.
+    strict load can reject them. Quoted text may hold commas, doubled quotes and, with
+    ``line_breaks``, line breaks. One task then reads a whole file; without them Spark
+    splits large files among tasks.
     """
     schema = RAW_SCHEMAS[table]
-    text = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"')
+    text = spark.read.csv(path, header=True, inferSchema=False, multiLine=line_breaks, quote='"', escape='"')
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{path}: missing columns {missing}")

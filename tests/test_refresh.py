@@ -109,6 +109,20 @@ def test_csv_text_is_kept_exactly(spark, tmp_path):
     assert tuple(b) == (" x ", None, None, "Nan", None, None)
 
 
+def test_large_csv_files_are_split(spark, tmp_path, monkeypatch):
+    """Made-up logs in one file; it is split only where quoted text holds no line breaks."""
+    lines = "".join(f'"u,{i}",20250301,1.0,,,,2,3,4.5\n' for i in range(5000))
+    (tmp_path / "l.csv").write_text("msno,date,num_25,num_50,num_75,num_985,num_100,num_unq,total_secs\n" + lines)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        whole, split = (read_feed(spark, str(tmp_path / "l.csv"), "user_logs", "csv", breaks) for breaks in (True, False))
+        parts = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, split)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert parts[0] == 1 < parts[1] and sorted(whole.collect()) == sorted(split.collect())
+
+
 def test_profile_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "a int, b string")
     assert [tuple(r) for r in column_profile({"t": empty}).collect()] == [("t", "a", 0, 0, 0), ("t", "b", 0, 0, 0)]
