@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import listening, metrics, model as churn_model, report, spells
 from churnlens.operators.approx import daily_listeners, segment_users
 from churnlens.operators.cohorts import churn_by_listening_decay, churn_rate_by_segment, tenure_churn, weekly_listening
+from churnlens.operators.renewal_effect import auto_renew_effect
 from churnlens.operators.report_document import risk_report
 from churnlens.operators.split import stratified_split
 from churnlens.operators.subscriptions import label_expiring_members, subscriber_movement
@@ -169,6 +170,12 @@ def subscription_survival_job(spark: SparkSession, data_dir: str, cutoff="2025-0
     return spells.subscription_survival(raw_tables(spark, data_dir)["payment_txns"], as_date(cutoff))
 
 
+def auto_renew_effect_job(spark: SparkSession, data_dir: str, reference_date="2025-05-31") -> DataFrame:
+    """Churn with and without automatic renewal among members who are otherwise alike."""
+    return auto_renew_effect(stored_snapshot(spark, data_dir, reference_date, point_in_time=True)[0],
+                             new_run_path(spark, "models/auto_renewal"))
+
+
 def listening_breaks_job(spark: SparkSession, data_dir: str, reference_date="2025-05-31") -> DataFrame:
     """When each listener's largest lasting drop in listening began."""
     return listening.listening_breaks(raw_tables(spark, data_dir)["user_logs"], as_date(reference_date))
