@@ -10,6 +10,8 @@ import argparse
 import inspect
 
 from churnlens.plans import (
+    erasure_jobs,
+    forecast_jobs,
     ingest_jobs,
     log_jobs,
     model_jobs,
@@ -20,7 +22,8 @@ from churnlens.plans import (
     stream_jobs,
 )
 
-_MODULES = (snapshot_jobs, ingest_jobs, report_jobs, model_jobs, serving_jobs, log_jobs, stream_jobs, refresh_jobs)
+_MODULES = (snapshot_jobs, ingest_jobs, report_jobs, model_jobs, serving_jobs, log_jobs, stream_jobs, refresh_jobs,
+            forecast_jobs, erasure_jobs)
 
 
 def jobs() -> dict:

@@ -24,12 +24,12 @@ def _day_number(date: Column) -> Column:
     return F.unix_date(date).cast("long") + EARLIEST
 
 
-def dated_payments(payment_txns: DataFrame) -> DataFrame:
-    """``(msno, paid, expires, cancelled, renews)`` for payments with a user and two valid dates."""
+def dated_payments(payment_txns: DataFrame, *others: str) -> DataFrame:
+    """``(msno, paid, expires, cancelled, renews)`` and ``others`` for payments with a user and two valid dates."""
     return payment_txns.select(
         "msno", parse_yyyymmdd("transaction_date").alias("paid"), parse_yyyymmdd("membership_expire_date").alias("expires"),
         (F.coalesce(F.col("is_cancel"), F.lit(0)) == 1).alias("cancelled"),
-        F.coalesce((F.col("is_auto_renew") == 1).cast("int"), F.lit(0)).alias("renews")).dropna(subset=["msno", "paid", "expires"])
+        F.coalesce((F.col("is_auto_renew") == 1).cast("int"), F.lit(0)).alias("renews"), *others).dropna(subset=["msno", "paid", "expires"])
 
 
 def standing(until: Column) -> Column:
@@ -42,6 +42,22 @@ def expiry(standing: Column) -> Column:
     return F.date_from_unix_date((F.pmod(standing, F.lit(DAY)) - EARLIEST).cast("int"))
 
 
+def expiring_members(payments: DataFrame, first: dt.date, last: dt.date, *figures: Column) -> DataFrame:
+    """``(msno, membership_expire_date)`` for users whose standing before ``first`` expires from then until ``last``.
+
+    ``figures`` are further aggregates of the same users' payments before ``first``.
+    """
+    return (payments.where(F.col("paid") < F.lit(first)).groupBy("msno")
+            .agg(expiry(standing(F.lit(True))).alias("membership_expire_date"), *figures)
+            .where(F.col("membership_expire_date").between(F.lit(first), F.lit(last))))
+
+
+def latest_list_price() -> Column:
+    """Aggregate: the highest list price among the payments of a user's latest day, 0 where none is a number."""
+    price = F.nanvl(F.col("plan_list_price").cast("double"), F.lit(None).cast("double"))
+    return F.coalesce(F.max(F.struct("paid", price.alias("price")))["price"], F.lit(0.0))
+
+
 def label_expiring_members(payment_txns: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """``(msno, membership_expire_date, is_churn)`` for users whose standing before ``first`` expires by ``last``.
 
@@ -50,8 +66,7 @@ def label_expiring_members(payment_txns: DataFrame, first: dt.date, last: dt.dat
     day before they meet the expiries.
     """
     payments = dated_payments(payment_txns)
-    expiring = (payments.groupBy("msno").agg(expiry(standing(F.col("paid") < F.lit(first))).alias("membership_expire_date"))
-                .where(F.col("membership_expire_date").between(F.lit(first), F.lit(last))))
+    expiring = expiring_members(payments, first, last)
     in_time = F.col("paid").between(F.lit(first), F.lit(last + dt.timedelta(days=RENEWAL_DAYS)))
     renewals = payments.where(~F.col("cancelled") & in_time).groupBy("msno", "paid").agg(F.max("expires").alias("expires"))
     renewed = (F.col("paid") <= F.date_add("membership_expire_date", RENEWAL_DAYS)) \
