@@ -51,9 +51,9 @@ def test_decoding_returns_the_text(spark, texts):
     assert {r.doc_id: r.text for r in rows} == {i: (t or "").replace("▁", " ") for i, t in enumerate([None, *texts[:300]])}
 
 
-@pytest.mark.parametrize("values", [[0], [0, 0, 5], [3, 3, 3, 900], list(range(0, 70_000, 7)), [1 << 40]])
+@pytest.mark.parametrize("values", [[0], [0, 0, 5], [3, 3, 3, 900], list(range(0, 70_000, 7)), [1 << 40], [], [0, 5, (1 << 64) - 1]])
 def test_boundaries_round_trip_and_select(values):
-    coded = token_files.Boundaries.encode(np.array(values))
+    coded = token_files.Ascending.encode(np.array(values, dtype=np.uint64))
     assert coded.all().tolist() == values
     assert [coded.select(i) for i in range(0, len(values), 97)] == values[::97]
 
@@ -72,6 +72,22 @@ def test_token_files_keep_order_and_ids(spark, tmp_path, texts):
         at += len(ids)
 
 
+def test_single_documents_are_read_from_their_blocks(spark, tmp_path, texts):
+    """Identifiers that are missing, repeated, negative and as far apart as 64 bits allow."""
+    definition = tokenizer_file(BYTE_TOKENIZER).decode()
+    doc_ids = [None, None, -(1 << 63), -7, -7, *range(0, 900, 3), (1 << 63) - 1]
+    rows = list(zip(doc_ids, texts[5:], strict=False))
+    path = os.path.join(tmp_path, "tokens")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, definition, 2)
+    whole = Tokenizer.from_str(definition)
+    asked = [-(1 << 63), -8, -7, 0, 1, 450, 897, (1 << 63) - 1]
+    expected = sorted((d, whole.encode(t, add_special_tokens=False).ids + [2]) for d, t in rows if d in asked)
+    assert sorted((r.doc_id, r.ids) for r in token_files.read_tokens(spark, path, asked).collect()) == expected
+    assert token_files.read_tokens(spark, path, []).isEmpty()
+    found = [r.doc_id for r in token_files.read_documents(spark, path).orderBy("start").collect()]
+    assert found == doc_ids
+
+
 def test_no_other_buckets_pad_less():
     rng = random.Random(3)
     for _ in range(30):
