@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.operators.approx import segment_users
 from churnlens.operators.metrics import approx_roc_auc, roc_auc
 from churnlens.operators.online import STORE_SCHEMA, decode_records
 from churnlens.plans import log_jobs, model_jobs
 from churnlens.plans.inputs import raw_tables
+from churnlens.schemas import RAW_SCHEMAS
 from churnlens.sources.raw import read_feed
 from churnlens.sources.storage import current_pointer, move_pointer, publish_version, read_current
 
@@ -76,3 +78,25 @@ def test_segments_are_named_by_their_column(spark):
     payments = spark.createDataFrame([("u", 41)], "msno string, payment_method_id long")
     found = {(r.segment, r.value, r.users) for r in segment_users(members, payments).collect()}
     assert ("payment_method_id", "41", 1) in found and len(found) == 3
+
+
+def test_backfill_keeps_all_days_of_a_user_in_one_file(spark, tmp_path, monkeypatch):
+    users = [f"u{i}" for i in range(20)]
+    days = [f"202504{d:02d}" for d in range(1, 11)]
+    tables = {
+        "churn_labels": spark.createDataFrame([(u, 0) for u in users], RAW_SCHEMAS["churn_labels"]),
+        "members": spark.createDataFrame([], RAW_SCHEMAS["members"]),
+        "payment_txns": spark.createDataFrame([], RAW_SCHEMAS["payment_txns"]),
+        "user_logs": spark.createDataFrame([(u, d, 1, 1, 1, 1, 1, 1, 60.0) for u in users for d in days],
+                                           RAW_SCHEMAS["user_logs"]),
+    }
+    monkeypatch.setattr(log_jobs, "new_run_path", lambda _, name: str(tmp_path / name))
+    # Otherwise so few rows end up in a single file in any case.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stored = log_jobs.backfill_snapshots(spark, tables, ["2025-04-05", "2025-04-10"], str(tmp_path / "out"))
+        assert {(r["snapshot_date"].day, r["listen_days_7d"]) for r in stored.collect()} == {(5, 5.0), (10, 7.0)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    homes = spark.read.parquet(str(tmp_path / "daily_feeds/logs")).select("msno", F.input_file_name().alias("file")).distinct()
+    assert homes.count() == len(users)
