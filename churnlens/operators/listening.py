@@ -52,18 +52,21 @@ def shared_accounts(user_logs: DataFrame) -> DataFrame:
     """``(msno, days_over, first_day_over, max_day_secs, log_rows)`` of accounts that play more than 24 hours in a day.
 
     Repeated rows count once. Only accounts that exceed a day with their repeated rows can
-    do so without them, so rows are compared for these few accounts alone.
+    do so without them, so rows are compared for these few accounts alone. To find them, the
+    sums of all days are kept by a hash of the account, which takes less memory than its
+    name. An account that shares its hash with one of them is compared too, and drops out.
     """
-    rows = user_logs.where(F.col("msno").isNotNull() & parse_yyyymmdd("date").isNotNull() & _valid_seconds("total_secs"))
-
-    def over(logs: DataFrame) -> DataFrame:
-        return logs.groupBy("msno", parse_yyyymmdd("date").alias("day")).agg(
-            F.sum("total_secs").alias("secs"), F.count("*").alias("rows"))
-
+    day, account = parse_yyyymmdd("date"), F.xxhash64("msno")
+    rows = user_logs.where(F.col("msno").isNotNull() & day.isNotNull() & _valid_seconds("total_secs"))
     # Sums may differ in their last digits by the order of rows, hence the margin.
-    suspects = over(rows).where(F.col("secs") > SECONDS_A_DAY * (1 - 1e-9)).select("msno").distinct()
+    # Large files hold so many accounts and days that the sums of one would fill a task's memory: parts are made even first.
+    suspects = rows.select(account.alias("account"), F.unix_date(day).alias("day"), "total_secs").hint("rebalance") \
+        .groupBy("account", "day").agg(F.sum("total_secs").alias("secs")) \
+        .where(F.col("secs") > SECONDS_A_DAY * (1 - 1e-9)).select("account").distinct()
+    daily = rows.join(suspects, account == F.col("account"), "left_semi").distinct().groupBy("msno", day.alias("day")).agg(
+        F.sum("total_secs").alias("secs"), F.count("*").alias("rows"))
     exceeds = F.col("secs") > SECONDS_A_DAY
-    return over(rows.join(suspects, "msno", "left_semi").distinct()).groupBy("msno").agg(
+    return daily.groupBy("msno").agg(
         F.count_if(exceeds).alias("days_over"), F.min(F.when(exceeds, F.col("day"))).alias("first_day_over"),
         F.max("secs").alias("max_day_secs"), F.sum("rows").alias("log_rows")).where("days_over > 0")
 

@@ -86,3 +86,19 @@ def test_only_changed_days_are_summarised_again(spark, tmp_path):
     assert listening.refresh_daily_summaries(spark, logs(("20250301", 5.0), ("20250302", 8.0)), root) == days[1:2]
     stored = read_current(spark, root, listening.SUMMARY_SCHEMA)
     assert {(r.day, r.rows, r.points[0]) for r in stored.collect()} == {(days[0], 1, 5.0), (days[1], 1, 8.0)}
+
+
+def test_accounts_over_a_day_are_found_from_even_parts(spark):
+    """Made-up logs: one account is over the limit, one only with its repeated rows, one never."""
+    def row(msno, date, secs):
+        return (msno, date, *[1] * 6, secs)
+
+    made = {f.name: i for i, f in enumerate(RAW_SCHEMAS["user_logs"].fields)}
+    assert list(made)[:2] == ["msno", "date"] and list(made)[-1] == "total_secs"
+    logs = spark.createDataFrame(
+        [row("over", "20250301", 50_000.0), row("over", "20250301", 40_000.0), row("over", "20250302", 10.0),
+         row("twice", "20250301", 50_000.0), row("twice", "20250301", 50_000.0), row("within", "20250301", 86_400.0),
+         row(None, "20250301", 90_000.0), row("within", "x", 90_000.0)], RAW_SCHEMAS["user_logs"]).coalesce(1)
+    found = listening.shared_accounts(logs)
+    assert [tuple(r) for r in found.collect()] == [("over", 1, dt.date(2025, 3, 1), 90_000.0, 3)]
+    assert "RebalancePartitions" in found._jdf.queryExecution().optimizedPlan().toString()
