@@ -29,6 +29,10 @@ def test_training_meets_acceptance(trained):
     assert trained.params["maxIter"] == 250
 
 
+def test_parts_are_stored_by_column(trained):
+    assert all(name.endswith(".parquet") for name in trained.split.inputFiles()) and trained.split.inputFiles()
+
+
 def test_run_is_recorded_beside_the_model(spark, trained):
     import json
 
