@@ -93,14 +93,19 @@ def date_parse_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per column of each table: its rows, NULLs and distinct other values."""
-    return _union([
-        df.agg(F.array(*[F.struct(
-            F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col(c).isNull()).alias("missing"), F.count_distinct(c).alias("distinct_values"),
-        ) for c in df.columns]).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
-        for name, df in tables.items()
-    ])
+    """Per column of each table: its rows, NULLs and distinct other values.
+
+    Every column is counted by itself, so that a task holds the values of one column and not whole rows.
+    """
+    def profile(table: str, column: str) -> DataFrame:
+        values = tables[table].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+            F.count("value").alias("distinct_values"),
+        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+
+    return _union([profile(table, column) for table, df in tables.items() for column in df.columns])
 
 
 def label_member_preview(labels: DataFrame, members: DataFrame, limit: int = 10) -> DataFrame:

@@ -136,3 +136,10 @@ def test_strict_amounts_are_exact(spark, value, exact, is_nan, bad):
     kind = "string" if isinstance(value, str) else "double"
     row = strict_columns(spark.createDataFrame([(value,)], f"total_secs {kind}"), "user_logs")[0].first()
     assert tuple(row) == (exact, is_nan, bad)
+
+
+def test_profile_counts_each_column_by_itself(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), (None, float("nan")), ("b", None)], "name string, size double")
+    profile = column_profile({"t": rows})
+    assert sorted(map(tuple, profile.collect())) == [("t", "name", 4, 1, 2), ("t", "size", 4, 1, 2)]
+    assert "Expand" not in profile._jdf.queryExecution().toString()
